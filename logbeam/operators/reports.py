@@ -152,10 +152,20 @@ def database_traffic_profile(logs: DataFrame) -> DataFrame:
     )
 
 
-def _median(sorted_values, size):
-    lo = F.element_at(sorted_values, ((size - 1) / 2 + 1).cast("int"))
-    hi = F.element_at(sorted_values, (size / 2 + 1).cast("int"))
-    return (lo.cast("double") + hi.cast("double")) / 2
+def _pick(position, zeros, nonzero):
+    """Element at a 1-based position of ``zeros`` zeros followed by sorted ``nonzero``."""
+    return F.when(position <= zeros, F.lit(0.0)).otherwise(
+        F.element_at(nonzero, (position - zeros).cast("int")).cast("double")
+    )
+
+
+def _merged_pick(position, low, ties, tie_value, values):
+    """Element at a 1-based position of: ``values[:low]``, ``ties`` copies of ``tie_value``, the rest."""
+    return (
+        F.when(position <= low, F.element_at(values, position.cast("int")))
+        .when(position <= low + ties, tie_value)
+        .otherwise(F.element_at(values, (position - ties).cast("int")))
+    )
 
 
 def traffic_anomalies(
@@ -173,9 +183,10 @@ def traffic_anomalies(
     ``mad > 0`` and ``|score| > threshold`` are reported.
 
     Per prefix only the non-zero hours are gathered (at most one per hour
-    of the window, so bounded by the window, not the data); the zeros are
-    added arithmetically.  Zero hours are listed only for prefixes where a
-    zero count itself scores as an anomaly.
+    of the window, so bounded by the window, not the data) and sorted once;
+    the zero hours are accounted for by position, never materialised.
+    Zero hours are listed only for prefixes where a zero count itself
+    scores as an anomaly.
     """
     lo = F.to_timestamp(F.lit(str(start)))
     hi = F.to_timestamp(F.lit(str(end)))
@@ -189,16 +200,37 @@ def traffic_anomalies(
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     n = F.lit(hours)
-    per_prefix = counts.groupBy("prefix").agg(F.collect_list("requests").alias("nz"))
-    padded = F.array_sort(
-        F.concat(F.array_repeat(F.lit(0).cast("long"), n - F.size("nz")), F.col("nz"))
+    first, second = F.floor((n - 1) / 2) + 1, F.floor(n / 2) + 1
+    sorted_counts = counts.groupBy("prefix").agg(
+        F.array_sort(F.collect_list("requests")).alias("nz")
+    )
+    zeros = n - F.size("nz")
+    with_median = sorted_counts.select(
+        "prefix",
+        "nz",
+        zeros.alias("zeros"),
+        ((_pick(first, zeros, F.col("nz")) + _pick(second, zeros, F.col("nz"))) / 2).alias("median"),
     )
-    with_median = per_prefix.select("prefix", padded.alias("all")).withColumn(
-        "median", _median(F.col("all"), n)
+    # Deviations of the zero hours all equal the median; the others are sorted once.
+    deviations = with_median.select(
+        "prefix",
+        "median",
+        "zeros",
+        F.array_sort(
+            F.transform("nz", lambda x: F.abs(x.cast("double") - F.col("median")))
+        ).alias("dev"),
     )
-    deviations = F.array_sort(F.transform("all", lambda x: F.abs(x.cast("double") - F.col("median"))))
-    stats = with_median.select(
-        "prefix", "median", _median(deviations, n).alias("mad"), F.size("all").alias("_n")
+    below = F.size(F.filter("dev", lambda d: d < F.col("median")))
+    stats = deviations.select(
+        "prefix",
+        "median",
+        (
+            (
+                _merged_pick(first, below, F.col("zeros"), F.col("median"), F.col("dev"))
+                + _merged_pick(second, below, F.col("zeros"), F.col("median"), F.col("dev"))
+            )
+            / 2
+        ).alias("mad"),
     ).where(F.col("mad") > 0)
     score = (F.col("requests") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))
     busy = counts.join(stats, "prefix").withColumn("score", score)

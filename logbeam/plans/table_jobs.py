@@ -347,3 +347,15 @@ def folder_catalog(spark, tables_dir):
 
 def hierarchy_shapes(spark, tables_dir):
     return tree.hierarchy_shapes(_logs(spark, tables_dir))
+
+
+# Sinks over the log table -------------------------------------------
+
+
+def write_subset(spark, tables_dir, n=100_000):
+    """Write a trial copy of at most ``n`` rows twice to one place; return what is there."""
+    logs = _logs(spark, tables_dir).select(*ACCESS_LOG_COLUMNS)
+    dest = new_work_dir(spark, "subset")
+    sinks.write_subset(logs, dest, n)
+    sinks.write_subset(logs, dest, n)
+    return spark.read.parquet(dest).select(*ACCESS_LOG_COLUMNS)

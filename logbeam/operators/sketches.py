@@ -13,11 +13,17 @@ a bucket holding a third of all rows is merged from bounded pieces.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's code with the Python tasks, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "bucket string, key string, est long"
 
 

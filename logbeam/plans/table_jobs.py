@@ -359,3 +359,44 @@ def write_subset(spark, tables_dir, n=100_000):
     sinks.write_subset(logs, dest, n)
     sinks.write_subset(logs, dest, n)
     return spark.read.parquet(dest).select(*ACCESS_LOG_COLUMNS)
+
+
+# Models --------------------------------------------------------------
+
+
+def turnaround_time_model(spark, tables_dir, split_date="2026-11-02"):
+    """Train and evaluate the processing-time model; save it and its test predictions."""
+    from logbeam.operators import models
+
+    work = new_work_dir(spark, "turnaround-model")
+    return models.turnaround_time_model(
+        _logs(spark, tables_dir), split_date, f"{work}/model", f"{work}/predictions"
+    )
+
+
+def traffic_clusters(spark, tables_dir, k=4):
+    """Databases grouped by the shape of their hourly traffic."""
+    from logbeam.operators import models
+
+    return models.traffic_clusters(_logs(spark, tables_dir), k)
+
+
+def outlier_scores(spark, tables_dir):
+    """SOS outlier probability of every request's processing time among its peers."""
+    from logbeam.operators import models
+
+    return models.outlier_scores(_logs(spark, tables_dir))
+
+
+def frequent_keys_approx(spark, tables_dir, support=0.01, error=0.005):
+    """Heavy-hitter keys per bucket from mergeable bounded summaries."""
+    from logbeam.operators import sketches
+
+    return sketches.frequent_keys_approx(_logs(spark, tables_dir), support, error)
+
+
+def client_sessions(spark, tables_dir):
+    """Sessions of activity per client address (batch form)."""
+    from logbeam.operators import sessions
+
+    return sessions.client_sessions(_logs(spark, tables_dir))

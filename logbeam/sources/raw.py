@@ -39,7 +39,7 @@ def day_folders(start, end) -> list[str]:
 
 def folder_date(folder):
     """A ``yy-MM-dd`` folder name as a date in the 2000s, NULL if it does not read."""
-    return F.try_to_date(F.concat(F.lit("20"), folder), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(F.lit("20"), folder), "yyyy-MM-dd")
 
 
 def read_raw_logs(spark: SparkSession, paths: str | Sequence[str], with_source: bool = False) -> DataFrame:

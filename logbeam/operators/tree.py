@@ -117,42 +117,49 @@ def tree_entities(rels: DataFrame) -> DataFrame:
     return parents.union(children).distinct()
 
 
-def node_root_distance(rels: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def node_root_distance(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Fewest parent steps from the root to each name of the name-identified tree.
 
-    Breadth-first search as iterated joins: each round joins the newly
-    reached names to the edge list and keeps names not reached before.  The
-    loop runs once per tree level (not per row); lineage is cut with a
-    reliable ``checkpoint`` every round so plans stay small.
+    ``edges`` are the typed key edges of :func:`key_path_edges`.  A name at
+    level ``i`` of some key is reachable in ``i`` steps along that key, so
+    every name starts at its smallest level - an upper bound found in one
+    aggregate.  Then the bounds are relaxed along the name edges
+    (``d(child) <= d(parent) + 1``) until no bound improves.  Only names
+    that gain a shortcut through a same-named folder elsewhere need more
+    than one round, so the loop runs a few times rather than once per tree
+    level.  Each round's distances are checkpointed to the shared
+    checkpoint folder, which keeps every round's plan the same size.
     """
-    spark = rels.sparkSession
+    spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    links = rels.where(F.col("parent").isNotNull()).select("parent", "object").distinct().checkpoint()
-    reached = (
-        rels.where(F.col("parent").isNull())
-        .select("object")
+    links = (
+        edges.where(F.col("parent").isNotNull())
+        .select("parent", "object")
         .distinct()
-        .withColumn("distance", F.lit(1))
         .checkpoint()
     )
-    frontier = reached
-    step = 1
-    while step < max_steps:
-        step += 1
-        nxt = (
-            frontier.select(F.col("object").alias("parent"))
-            .join(links, "parent")
-            .select("object")
-            .distinct()
-            .join(reached.select("object"), "object", "left_anti")
-            .withColumn("distance", F.lit(step))
+    dist = (
+        edges.groupBy("object").agg(F.min("level").cast("int").alias("distance")).checkpoint()
+    )
+    for _ in range(max_rounds):
+        via_parent = (
+            links.join(dist.withColumnRenamed("object", "parent"), "parent")
+            .groupBy("object")
+            .agg((F.min("distance") + 1).alias("via_parent"))
+        )
+        relaxed = (
+            dist.join(via_parent, "object", "left")
+            .select(
+                "object",
+                F.least("distance", "via_parent").cast("int").alias("distance"),
+                F.coalesce(F.col("via_parent") < F.col("distance"), F.lit(False)).alias("improved"),
+            )
             .checkpoint()
         )
-        if nxt.isEmpty():
+        dist = relaxed.select("object", "distance")
+        if relaxed.where("improved").isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return reached.select("object", F.col("distance").cast("int").alias("distance"))
+    return dist
 
 
 def folder_catalog(logs: DataFrame) -> DataFrame:

@@ -138,26 +138,34 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     A record's identity is its 24 raw text fields, compared exactly.  Each
     missing identity is added once, however often the source repeats it;
     target rows are never changed or removed, so merging the same source
-    again adds nothing.  Identities are compared through a SHA-256 digest
-    of the fields together with the request date and hour, so the join
-    ships one short key per row and only the target hours the source
-    touches can match.
+    again adds nothing.
+
+    Identities are compared through a SHA-256 digest of the fields, so the
+    join ships one short key per row.  Equal records have equal request
+    dates and hours, so the join also matches on those partition columns:
+    Spark then prunes the target scan to the date-hour partitions the
+    source touches (dynamic partition pruning), and untimed records are
+    matched against the NULL partition alone.
     """
     spark = source.sparkSession
-    keys = [*PARTITION_COLUMNS, "_identity"]
     incoming = (
         source.select(*ACCESS_LOG_COLUMNS)
         .withColumn("_identity", _identity_hash(source))
-        .dropDuplicates(["_identity", *PARTITION_COLUMNS])
+        .dropDuplicates(["_identity"])
     )
     try:
         existing = spark.read.parquet(target)
     except AnalysisException:
         existing = None
     if existing is not None:
-        have = existing.select(*PARTITION_COLUMNS, _identity_hash(existing).alias("_identity")).distinct()
-        cond = [incoming[c].eqNullSafe(have[c]) for c in keys]
-        incoming = incoming.join(have, cond, "left_anti")
+        timed = F.col("requestdate").isNotNull() & F.col("requesthour").isNotNull()
+        have = existing.select(*PARTITION_COLUMNS, _identity_hash(existing).alias("_identity"))
+        keys = [*PARTITION_COLUMNS, "_identity"]
+        new_timed = incoming.where(timed).join(have.where(timed), keys, "left_anti")
+        new_untimed = incoming.where(~timed).join(
+            have.where(~timed).select("_identity"), "_identity", "left_anti"
+        )
+        incoming = new_timed.unionByName(new_untimed)
     append_partitions(incoming.drop("_identity"), target, max_records)
 
 

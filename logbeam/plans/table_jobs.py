@@ -338,7 +338,7 @@ def tree_entities(spark, tables_dir):
 
 
 def node_root_distance(spark, tables_dir):
-    return tree.node_root_distance(_relationships(spark, tables_dir))
+    return tree.node_root_distance(_edges(spark, tables_dir))
 
 
 def folder_catalog(spark, tables_dir):

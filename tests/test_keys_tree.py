@@ -68,8 +68,7 @@ def test_names_merge_across_parents(spark):
 def test_root_distance_takes_shortest_route(spark):
     # "b" occurs at level 3 under c but also at level 2 under a.
     logs = log_rows(spark, [{"key": "c/d/b/z.csv"}, {"key": "a/b"}, {"key": "q/q/q"}])
-    rels = tree.relationships(tree.key_path_edges(logs))
-    dist = {r.object: r.distance for r in tree.node_root_distance(rels).collect()}
+    dist = {r.object: r.distance for r in tree.node_root_distance(tree.key_path_edges(logs)).collect()}
     assert dist == {"c": 1, "a": 1, "q": 1, "d": 2, "b": 2, "z.csv": 3}
 
 

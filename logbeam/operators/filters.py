@@ -53,8 +53,14 @@ def request_lookup(logs: DataFrame, request_id: str) -> DataFrame:
 
 
 def sort_requests(df: DataFrame, by: Sequence[str] = ("requesttimestamp",)) -> DataFrame:
-    """Global ascending sort, NULLs first; Spark range-partitions the rows."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in by])
+    """Global ascending sort on ``by``, NULLs first.
+
+    Spark range-partitions the rows on the sort key.  A row-position
+    tiebreaker is added to that key, so rows sharing one time (a burst,
+    or all untimed rows) are spread over several range partitions instead
+    of landing in one task; the order among equal times is unspecified.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in by], F.monotonically_increasing_id())
 
 
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:

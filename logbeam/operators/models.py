@@ -266,7 +266,10 @@ def outlier_scores(logs: DataFrame, perplexity: float = 30.0) -> DataFrame:
     probs = levels.groupBy("peer_group").applyInPandas(
         _sos_group(perplexity), "peer_group string, level long, outlier_probability double"
     )
-    return rows.join(probs, ["peer_group", "level"]).select(
+    # One row per (operation, size class, level): bounded by the operation
+    # vocabulary x 64 size classes x a few hundred levels, not by the data,
+    # so the lookup is broadcast and a hot level never skews a join task.
+    return rows.join(F.broadcast(probs), ["peer_group", "level"]).select(
         "requestid",
         "requesttimestamp",
         "operation",

@@ -89,16 +89,17 @@ def compact_logs(
 ) -> None:
     """Rewrite a log table into year, month and day partitions, files in time order.
 
-    Rows are range-partitioned on (year, month, day, time): each task takes
-    one contiguous stretch of time, so a busy day is spread over several
-    tasks rather than one, and each file is sorted by request time.  The
-    write fails, before any file is written, if ``dest`` exists.
+    Rows are range-partitioned on (year, month, day, time, row position):
+    each task takes one contiguous stretch of time, so a busy day - or a
+    burst of rows sharing one time - is spread over several tasks rather
+    than one, and each file is sorted by request time.  The write fails,
+    before any file is written, if ``dest`` exists.
     """
     parts = ["requestyear", "requestmonth", "requestday"]
     order = [*parts, "requesttimestamp"]
     (
         with_calendar_parts(logs)
-        .repartitionByRange(*order)
+        .repartitionByRange(*order, F.monotonically_increasing_id())
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records)

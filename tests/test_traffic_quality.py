@@ -111,3 +111,12 @@ def test_verify_on_empty_table_fails_every_rule(spark):
     logs = log_rows(spark, [{}]).where(F.lit(False))
     got = quality.verify(logs, rules_frame(spark)).collect()
     assert all(r.completeness is None and r.constraint_status == "Failure" for r in got)
+
+
+def test_sort_requests_orders_untimed_first(spark):
+    from logbeam.operators.filters import sort_requests
+
+    rows = [{"ts": f"2026-11-02 0{h}:00:00"} for h in (5, 1, 3, 1)] + [{}, {}]
+    times = [r.requesttimestamp for r in sort_requests(log_rows(spark, rows).repartition(3)).collect()]
+    assert times[:2] == [None, None]
+    assert times[2:] == sorted(times[2:])

@@ -88,8 +88,7 @@ def late_line_audit(raw: DataFrame) -> DataFrame:
         day.alias("day"),
         when.isNull().alias("untimed"),
     )
-    return staged.groupBy("log_folder").agg(
-        F.first("folder_date").alias("folder_date"),
+    return staged.groupBy("log_folder", "folder_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("valid").alias("matched"),
         F.count_if(F.col("valid") & F.col("untimed")).alias("no_time"),

@@ -118,8 +118,8 @@ def split_request(df: DataFrame, strip_quotes: bool = False) -> DataFrame:
 
 
 def cast_metrics(df: DataFrame) -> DataFrame:
-    """Cast the four metric columns to long; non-numbers become NULL."""
-    return df.withColumns({c: F.col(c).try_cast("long") for c in METRIC_FIELDS})
+    """Cast the metric columns present in ``df`` to long; non-numbers become NULL."""
+    return df.withColumns({c: F.col(c).try_cast("long") for c in METRIC_FIELDS if c in df.columns})
 
 
 def request_time(text: Column) -> Column:

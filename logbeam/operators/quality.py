@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +102,9 @@ def verify(df: DataFrame, rules: DataFrame) -> DataFrame:
     by_check = rules.select("rule_id", "check_name", "check_level", "column_name").join(
         F.broadcast(shares), "rule_id", "left"
     ).withColumn("constraint_status", constraint)
-    check_rank = F.max(rank).over(_window("check_name"))
-    overall_rank = F.max(rank).over(_window())
+    # Windows over the rule rows only (one per rule), never over the data.
+    check_rank = F.max(rank).over(Window.partitionBy("check_name"))
+    overall_rank = F.max(rank).over(Window.partitionBy())
     return by_check.select(
         F.col("rule_id").cast("int").alias("rule_id"),
         "check_name",
@@ -116,12 +117,6 @@ def verify(df: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _window(*cols):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*cols)
-
-
 def _status_name(rank: Column) -> Column:
     return F.when(rank == 2, F.lit("Error")).when(rank == 1, F.lit("Warning")).otherwise(F.lit("Success"))
 

@@ -92,7 +92,8 @@ def replay_load_runs(
     carries the ``run_no`` of the run that wrote it.  A run naming a
     missing folder fails before writing and leaves the table as it was;
     later runs still apply.  A run whose range is empty is recorded as
-    ``empty``.
+    ``empty``.  The outcome of every run is appended to
+    ``<target>/_load_runs`` (folders starting with '_' are not table data).
     """
     results = []
     for run in sorted(runs, key=lambda r: r["run_no"]):
@@ -113,6 +114,8 @@ def replay_load_runs(
             results.append(RunResult(run_no, mode, str(start), str(end), "failed", str(err).split("\n")[0]))
             continue
         results.append(RunResult(run_no, mode, str(start), str(end), "done"))
+    if results:
+        run_log(spark, results).write.mode("append").parquet(f"{target}/_load_runs")
     return results
 
 

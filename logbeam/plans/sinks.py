@@ -108,6 +108,24 @@ def compact_logs(
     )
 
 
+def compact_dataset(
+    spark: SparkSession,
+    root: str,
+    dest: str,
+    max_files: int | None = None,
+    max_records: int = DEFAULT_MAX_RECORDS,
+) -> None:
+    """Compact the log dataset stored under ``root`` into ``dest``.
+
+    With ``max_files`` only the first that many files in path order are
+    compacted (no cap by default).
+    """
+    from logbeam.sources.tables import read_file_subset
+
+    source = read_file_subset(spark, root, max_files)
+    compact_logs(source.select(*ACCESS_LOG_COLUMNS), dest, max_records)
+
+
 def write_subset(logs: DataFrame, dest: str, n: int = 100_000) -> None:
     """Write at most ``n`` rows, unpartitioned, replacing an earlier copy at ``dest``.
 

@@ -8,6 +8,7 @@ tables put them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,17 +23,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Raises if the session names none: intermediate results must land on
-    storage every executor can reach.
+    On a cluster the session must name one: intermediate results must land
+    on storage every executor can reach.  A local-mode session without one
+    (a single machine, e.g. a notebook) gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder on shared storage before "
-            "running jobs that write intermediate tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage before "
+                "running jobs that write intermediate tables"
+            )
+        path = tempfile.mkdtemp(prefix="logbeam-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

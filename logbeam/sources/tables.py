@@ -31,15 +31,16 @@ def read_logs(spark: SparkSession, path: str, base_path: str | None = None) -> D
 
 
 def read_file_subset(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Read the Parquet files found recursively under ``root``.
+    """Read the Parquet files found under ``root``, keeping partition columns.
 
     With ``max_files`` only the first that many files in path order are
     read.  The file listing itself is a distributed Spark job over the
     file index (``binaryFile`` metadata, no contents), so only the chosen
-    paths - at most ``max_files`` strings - reach the driver.
+    paths - at most ``max_files`` strings - reach the driver; ``root`` is
+    passed as the base path, so ``name=value`` folders still become columns.
     """
     if max_files is None:
-        return spark.read.option("recursiveFileLookup", "true").parquet(root)
+        return spark.read.parquet(root)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -52,7 +53,7 @@ def read_file_subset(spark: SparkSession, root: str, max_files: int | None = Non
     paths = [row.path for row in listing.collect()]
     if not paths:
         raise FileNotFoundError(f"no Parquet files under {root}")
-    return spark.read.parquet(*paths)
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 def read_log_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeam.functions import lines
@@ -40,14 +40,34 @@ def partition_volume(logs: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns) -> Column:
+    """SHA-256 of a row's values, NULL-aware and unambiguous.
+
+    Each value is written as ``<length>:<text>`` and NULL as ``N``, so no
+    two different rows encode alike before hashing.
+    """
+    parts = [
+        F.coalesce(
+            F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string")),
+            F.lit("N"),
+        )
+        for c in columns
+    ]
+    return F.sha2(F.concat(*parts), 256)
+
+
 def duplicate_deliveries(logs: DataFrame) -> DataFrame:
     """Per request date: rows, distinct rows, extra copies and records seen more than once.
 
-    Rows are compared over all 30 columns, NULL equal to NULL.  Copies are
-    counted per distinct row first (a partial aggregate per partition), so
-    a record delivered many times shuffles once per partition.
+    Rows are compared over all 30 columns, NULL equal to NULL, through a
+    SHA-256 digest of the row, so the shuffle carries a 32-byte key per
+    row instead of the whole row.  Copies are counted per distinct row
+    first (a partial aggregate per partition), so a record delivered many
+    times shuffles once per partition.
     """
-    copies = logs.groupBy(*ACCESS_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = logs.groupBy("requestdate", row_digest(ACCESS_LOG_COLUMNS).alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     return (
         copies.groupBy("requestdate")
         .agg(

@@ -347,11 +347,15 @@ def approx_distinct_keys_by_prefix_day(logs: DataFrame, lg_config_k: int = 12) -
 
     The HLL sketch keeps exact coupon lists for small groups and switches
     to ``2**lg_config_k`` registers for large ones (about 1.6% relative
-    error at 12); sketches merge, so daily results can be rolled up.
+    error at 12); sketches merge, so daily results can be rolled up.  Keys
+    are fed with a one-character prefix because the sketch skips empty
+    strings, and ``''`` is a key of its own.
     """
     return logs.groupBy(K.prefix(F.col("key")).alias("prefix"), "requestdate").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).alias("approx_keys"),
+        F.hll_sketch_estimate(
+            F.hll_sketch_agg(F.concat(F.lit("k"), F.col("key")), lg_config_k)
+        ).alias("approx_keys"),
     )
 
 

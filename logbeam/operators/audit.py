@@ -115,3 +115,37 @@ def late_line_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("valid") & (F.col("day") < F.col("folder_date"))).alias("earlier"),
         F.count_if(F.col("valid") & (F.col("day") > F.col("folder_date"))).alias("later"),
     )
+
+
+def delivery_file_health(raw: DataFrame) -> DataFrame:
+    """Per delivered log file: lines, valid lines, request-time span and delivery delay.
+
+    Files are named ``yyyy-MM-dd-HH-mm-ss-<id>`` by their delivery time (UTC).
+    ``delay_seconds`` is how long after the file's last request it was
+    delivered; a large delay marks late deliveries, and a low valid share
+    marks damaged files.
+    """
+    tokenized = raw.select(
+        "log_folder",
+        "log_file",
+        F.explode(F.array(lines.tokenize(F.col("value")))).alias("_tokens"),
+    )
+    valid = lines.is_valid_line(F.col("_tokens"))
+    when = F.when(valid, request_time(lines.unbracket(lines.token(F.col("_tokens"), 3))))
+    delivered = F.try_to_timestamp(F.substring("log_file", 1, 19), F.lit("yyyy-MM-dd-HH-mm-ss"))
+    return (
+        tokenized.select("log_folder", "log_file", valid.alias("valid"), when.alias("t"))
+        .groupBy("log_folder", "log_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("valid").alias("valid_lines"),
+            F.min("t").alias("first_request"),
+            F.max("t").alias("last_request"),
+        )
+        .withColumn("delivered_at", delivered)
+        .withColumn("valid_share", F.col("valid_lines") / F.col("lines"))
+        .withColumn(
+            "delay_seconds",
+            F.unix_timestamp("delivered_at") - F.unix_timestamp("last_request"),
+        )
+    )

@@ -372,3 +372,48 @@ def latency_by_hour_of_day(logs: DataFrame) -> DataFrame:
             F.max("turnaroundtime").alias("max_turnaroundtime"),
         )
     )
+
+
+# Request-rate limits the store applies per prefix, requests per second.
+READ_LIMIT_PER_PREFIX = 5500
+WRITE_LIMIT_PER_PREFIX = 3500
+READ_OPERATIONS = ("REST.GET.OBJECT", "REST.HEAD.OBJECT")
+WRITE_OPERATIONS_LIMITED = (
+    "REST.PUT.OBJECT",
+    "REST.COPY.OBJECT",
+    "REST.POST.UPLOAD",
+    "REST.PUT.PART",
+    "REST.DELETE.OBJECT",
+    "REST.POST.MULTI_OBJECT_DELETE",
+)
+
+
+def prefix_rate_limit_headroom(
+    logs: DataFrame,
+    read_limit: int = READ_LIMIT_PER_PREFIX,
+    write_limit: int = WRITE_LIMIT_PER_PREFIX,
+) -> DataFrame:
+    """Per prefix, the busiest second's reads and writes as shares of the store's limits.
+
+    Reads are object GETs and HEADs, writes object PUTs, copies, uploads
+    and deletes.  A share near or above 1 means the prefix is throttled or
+    close to it and should be split.
+    """
+    op = F.col("operation")
+    per_second = (
+        logs.where(F.col("requesttimestamp").isNotNull())
+        .groupBy(K.prefix(F.col("key")).alias("prefix"), "requesttimestamp")
+        .agg(
+            F.count_if(op.isin(*READ_OPERATIONS)).alias("reads"),
+            F.count_if(op.isin(*WRITE_OPERATIONS_LIMITED)).alias("writes"),
+        )
+    )
+    return (
+        per_second.groupBy("prefix")
+        .agg(
+            F.max("reads").alias("peak_reads_per_second"),
+            F.max("writes").alias("peak_writes_per_second"),
+        )
+        .withColumn("read_limit_share", F.col("peak_reads_per_second") / F.lit(read_limit))
+        .withColumn("write_limit_share", F.col("peak_writes_per_second") / F.lit(write_limit))
+    )

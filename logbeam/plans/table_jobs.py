@@ -57,6 +57,11 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_line_audit(_raw(spark, tables_dir))
 
 
+def delivery_file_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered log file, its valid share, request-time span and delivery delay."""
+    return audit.delivery_file_health(_raw(spark, tables_dir))
+
+
 # Key paths -------------------------------------------------------------
 
 
@@ -263,6 +268,11 @@ def latency_by_hour_of_day(spark, tables_dir):
     return reports.latency_by_hour_of_day(_logs(spark, tables_dir))
 
 
+def prefix_rate_limit_headroom(spark, tables_dir):
+    """Per prefix, the busiest second's reads and writes against the store's limits."""
+    return reports.prefix_rate_limit_headroom(_logs(spark, tables_dir))
+
+
 # Audits --------------------------------------------------------------
 
 

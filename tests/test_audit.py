@@ -46,3 +46,19 @@ def test_duplicate_deliveries(spark):
     assert (r.rows, r.distinct_rows, r.extra_copies, r.repeated_records) == (4, 2, 2, 1)
     r = got[None]
     assert (r.rows, r.distinct_rows, r.extra_copies, r.repeated_records) == (2, 1, 1, 1)
+
+
+def test_delivery_file_health(spark):
+    rows = [
+        ("26-11-03", "2026-11-03-01-10-00-AAAA", line(dt.datetime(2026, 11, 3, 1, 0))),
+        ("26-11-03", "2026-11-03-01-10-00-AAAA", line(dt.datetime(2026, 11, 3, 1, 5))),
+        ("26-11-03", "2026-11-03-01-10-00-AAAA", "junk"),
+        ("26-11-03", "odd-name", "junk"),
+    ]
+    raw = spark.createDataFrame(rows, "log_folder string, log_file string, value string")
+    got = {r.log_file: r for r in audit.delivery_file_health(raw).collect()}
+    r = got["2026-11-03-01-10-00-AAAA"]
+    assert (r.lines, r.valid_lines, r.delay_seconds) == (3, 2, 300)
+    assert r.first_request == dt.datetime(2026, 11, 3, 1, 0) and r.valid_share == 2 / 3
+    r = got["odd-name"]
+    assert r.delivered_at is None and r.delay_seconds is None and r.valid_lines == 0

@@ -46,7 +46,9 @@ def turnaround_features(logs: DataFrame) -> DataFrame:
     """Model inputs of every timed row with a turnaround time, plus ``label``.
 
     Only the hour of day is taken from the request time; total and
-    turnaround time are never inputs.
+    turnaround time are never inputs.  Numeric inputs are never NULL
+    (missing values get their own code), and categorical NULLs are
+    indexed as a category of their own.
     """
     return logs.where(
         F.col("requesttimestamp").isNotNull() & F.col("turnaroundtime").isNotNull()
@@ -61,12 +63,12 @@ def turnaround_features(logs: DataFrame) -> DataFrame:
         "errorcode",
         "authtype",
         "tlsversion",
-        F.col("requesthour").cast("double").alias("hour_of_day"),
+        F.hour("requesttimestamp").cast("double").alias("hour_of_day"),
         _log1p_or_missing("objectsize").alias("log_objectsize"),
         _log1p_or_missing("bytessent").alias("log_bytessent"),
         F.col("objectsize").isNotNull().cast("double").alias("has_objectsize"),
         F.col("bytessent").isNotNull().cast("double").alias("has_bytessent"),
-        K.depth(F.col("key")).cast("double").alias("key_depth"),
+        F.coalesce(K.depth(F.col("key")).cast("double"), F.lit(-1.0)).alias("key_depth"),
         F.col("turnaroundtime").cast("double").alias("label"),
     )
 

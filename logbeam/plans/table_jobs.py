@@ -11,7 +11,6 @@ back.  Every parameter can be overridden by keyword.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logbeam.operators import audit, filters, keys, quality, reports, traffic, tree
 from logbeam.operators.parse import parse_access_logs

@@ -54,8 +54,11 @@ def test_outlier_scores_cover_every_timed_request(spark, sf001):
     assert all(p is None or 0.0 <= p <= 1.0 for p in probs)
 
 
-def test_turnaround_model_beats_the_mean(spark, sf001, tmp_path):
-    logs = spark.read.parquet(f"{sf001}/access_logs.parquet")
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_turnaround_model_beats_the_mean(spark, tables, tmp_path):
+    from conftest import data_root
+
+    logs = spark.read.parquet(f"{data_root()}/{tables}/access_logs.parquet")
     r = models.turnaround_time_model(logs, "2026-11-02", str(tmp_path / "m"), str(tmp_path / "p")).first()
     assert r.train_rows > 0 and r.test_rows > 0
     assert r.rmse < r.baseline_rmse

@@ -145,10 +145,11 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
 
     Identities are compared through a SHA-256 digest of the fields, so the
     join ships one short key per row.  Equal records have equal request
-    dates and hours, so the join also matches on those partition columns:
-    Spark then prunes the target scan to the date-hour partitions the
-    source touches (dynamic partition pruning), and untimed records are
-    matched against the NULL partition alone.
+    dates and hours, so the target is first narrowed to the date-hours the
+    source holds: a semi-join with those pairs, whose number is bounded by
+    the hours the source spans, is broadcast, and Spark prunes the target
+    scan to the matching partition folders.  Untimed records are matched
+    against the NULL partition alone.
     """
     spark = source.sparkSession
     incoming = (
@@ -162,12 +163,14 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
         existing = None
     if existing is not None:
         timed = F.col("requestdate").isNotNull() & F.col("requesthour").isNotNull()
-        have = existing.select(*PARTITION_COLUMNS, _identity_hash(existing).alias("_identity"))
-        keys = [*PARTITION_COLUMNS, "_identity"]
-        new_timed = incoming.where(timed).join(have.where(timed), keys, "left_anti")
-        new_untimed = incoming.where(~timed).join(
-            have.where(~timed).select("_identity"), "_identity", "left_anti"
+        hours = incoming.where(timed).select(*PARTITION_COLUMNS).distinct()
+        have = existing.join(F.broadcast(hours), PARTITION_COLUMNS, "left_semi").select(
+            *PARTITION_COLUMNS, _identity_hash(existing).alias("_identity")
         )
+        keys = [*PARTITION_COLUMNS, "_identity"]
+        new_timed = incoming.where(timed).join(have, keys, "left_anti")
+        untimed = existing.where(~timed).select(_identity_hash(existing).alias("_identity"))
+        new_untimed = incoming.where(~timed).join(untimed, "_identity", "left_anti")
         incoming = new_timed.unionByName(new_untimed)
     append_partitions(incoming.drop("_identity"), target, max_records)
 

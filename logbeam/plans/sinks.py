@@ -86,20 +86,28 @@ def compact_logs(
     logs: DataFrame,
     dest: str,
     max_records: int = DEFAULT_MAX_RECORDS,
+    partitions: int | None = None,
 ) -> None:
     """Rewrite a log table into year, month and day partitions, files in time order.
 
     Rows are range-partitioned on (year, month, day, time, row position):
     each task takes one contiguous stretch of time, so a busy day - or a
     burst of rows sharing one time - is spread over several tasks rather
-    than one, and each file is sorted by request time.  The write fails,
-    before any file is written, if ``dest`` exists.
+    than one, and each file is sorted by request time.  ``partitions``
+    sets the number of time ranges (default: the session's shuffle
+    partitions); :func:`compact_dataset` derives it from the input size.
+    The write fails, before any file is written, if ``dest`` exists.
     """
     parts = ["requestyear", "requestmonth", "requestday"]
     order = [*parts, "requesttimestamp"]
+    ranged = with_calendar_parts(logs)
+    tiebreak = F.monotonically_increasing_id()
+    if partitions:
+        ranged = ranged.repartitionByRange(int(partitions), *order, tiebreak)
+    else:
+        ranged = ranged.repartitionByRange(*order, tiebreak)
     (
-        with_calendar_parts(logs)
-        .repartitionByRange(*order, F.monotonically_increasing_id())
+        ranged
         .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records)
@@ -108,22 +116,31 @@ def compact_logs(
     )
 
 
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
 def compact_dataset(
     spark: SparkSession,
     root: str,
     dest: str,
     max_files: int | None = None,
     max_records: int = DEFAULT_MAX_RECORDS,
+    target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
     """Compact the log dataset stored under ``root`` into ``dest``.
 
     With ``max_files`` only the first that many files in path order are
-    compacted (no cap by default).
+    compacted (no cap by default).  The number of time ranges, and so of
+    output files, follows the input size: total bytes over
+    ``target_file_bytes``.  The byte total is summed by a Spark job over
+    the file listing (sizes only, no file contents are read).
     """
-    from logbeam.sources.tables import read_file_subset
+    from logbeam.sources.tables import file_bytes, read_file_subset
 
     source = read_file_subset(spark, root, max_files)
-    compact_logs(source.select(*ACCESS_LOG_COLUMNS), dest, max_records)
+    total = file_bytes(spark, root, max_files)
+    partitions = max(1, -(-total // int(target_file_bytes)))
+    compact_logs(source.select(*ACCESS_LOG_COLUMNS), dest, max_records, partitions)
 
 
 def write_subset(logs: DataFrame, dest: str, n: int = 100_000) -> None:

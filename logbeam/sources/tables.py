@@ -41,19 +41,32 @@ def read_file_subset(spark: SparkSession, root: str, max_files: int | None = Non
     """
     if max_files is None:
         return spark.read.parquet(root)
-    listing = (
+    listing = _parquet_listing(spark, root).select("path").orderBy("path").limit(int(max_files))
+    paths = [row.path for row in listing.collect()]
+    if not paths:
+        raise FileNotFoundError(f"no Parquet files under {root}")
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
+def _parquet_listing(spark: SparkSession, root: str) -> DataFrame:
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(root)
-        .select("path")
-        .orderBy("path")
-        .limit(int(max_files))
     )
-    paths = [row.path for row in listing.collect()]
-    if not paths:
-        raise FileNotFoundError(f"no Parquet files under {root}")
-    return spark.read.option("basePath", root).parquet(*paths)
+
+
+def file_bytes(spark: SparkSession, root: str, max_files: int | None = None) -> int:
+    """Total size of the Parquet files under ``root`` (the first ``max_files`` in path order).
+
+    Only file metadata is listed; contents are not read.
+    """
+    listing = _parquet_listing(spark, root).select("path", "length")
+    if max_files is not None:
+        listing = listing.orderBy("path").limit(int(max_files))
+    total = listing.agg(F.sum("length")).first()[0]
+    return int(total or 0)
 
 
 def read_log_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -88,3 +88,17 @@ def test_key_levels_missing_as_empty(spark):
     assert r.key_split == ["a", "b"] and r.depth == 2
     assert set(ACCESS_LOG_COLUMNS) <= set(keys.key_prefix(logs).columns)
     assert keys.key_prefix(logs).where(F.col("stop_pos") == 2).count() == 1
+
+
+def test_file_bytes_and_sized_compaction(spark, tmp_path):
+    rows = [{"ts": f"2026-11-0{d} 0{h}:00:00"} for d in (2, 3) for h in range(3)]
+    root = str(tmp_path / "logs")
+    log_rows(spark, rows).write.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    sizes = [p.stat().st_size for p in (tmp_path / "logs").rglob("*.parquet")]
+    assert tables.file_bytes(spark, root) == sum(sizes)
+    assert tables.file_bytes(spark, root, max_files=2) > 0
+    dest = tmp_path / "compact"
+    sinks.compact_dataset(spark, root, str(dest), target_file_bytes=sum(sizes) // 2)
+    out = spark.read.parquet(str(dest))
+    assert out.count() == 6
+    assert len(list(dest.rglob("*.parquet"))) <= 4

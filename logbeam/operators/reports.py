@@ -417,3 +417,40 @@ def prefix_rate_limit_headroom(
         .withColumn("read_limit_share", F.col("peak_reads_per_second") / F.lit(read_limit))
         .withColumn("write_limit_share", F.col("peak_writes_per_second") / F.lit(write_limit))
     )
+
+
+def security_posture_by_bucket(logs: DataFrame) -> DataFrame:
+    """Per bucket, requests that matter for an access review.
+
+    Counts requests signed with the deprecated Signature Version 2, sent
+    without TLS (``tlsversion`` ``-``) or over TLS 1.2 rather than 1.3,
+    made anonymously (``requester`` ``-``), authorised by a presigned URL
+    (``authtype`` ``QueryString``), and refused with status 403.
+    """
+    return logs.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("sigv") == "SigV2").alias("sigv2_requests"),
+        F.count_if(F.col("tlsversion") == "-").alias("no_tls_requests"),
+        F.count_if(F.col("tlsversion") == "TLSv1.2").alias("tls12_requests"),
+        F.count_if(F.col("requester") == "-").alias("anonymous_requests"),
+        F.count_if(F.col("authtype") == "QueryString").alias("presigned_requests"),
+        F.count_if(F.col("httpstatus") == "403").alias("denied_requests"),
+    )
+
+
+def error_code_breakdown(logs: DataFrame) -> DataFrame:
+    """Failed requests per operation, status and error code.
+
+    A request failed when its status is three digits starting with 4 or
+    5.  Per group: requests, distinct keys and principals involved, and
+    the first and last time the error was seen.
+    """
+    status = F.col("httpstatus")
+    failed = logs.where(K.is_client_error(status) | K.is_server_error(status))
+    return failed.groupBy("operation", "httpstatus", "errorcode").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.count_distinct("requester").alias("distinct_requesters"),
+        F.min("requesttimestamp").alias("first_seen"),
+        F.max("requesttimestamp").alias("last_seen"),
+    )

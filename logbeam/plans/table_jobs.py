@@ -267,6 +267,16 @@ def latency_by_hour_of_day(spark, tables_dir):
     return reports.latency_by_hour_of_day(_logs(spark, tables_dir))
 
 
+def security_posture_by_bucket(spark, tables_dir):
+    """Per bucket, legacy-signature, plaintext, anonymous, presigned and denied requests."""
+    return reports.security_posture_by_bucket(_logs(spark, tables_dir))
+
+
+def error_code_breakdown(spark, tables_dir):
+    """Failed requests per operation, status and error code."""
+    return reports.error_code_breakdown(_logs(spark, tables_dir))
+
+
 def prefix_rate_limit_headroom(spark, tables_dir):
     """Per prefix, the busiest second's reads and writes against the store's limits."""
     return reports.prefix_rate_limit_headroom(_logs(spark, tables_dir))

@@ -208,62 +208,77 @@ def clock_minute_count(spark, tables_dir, at="12:00"):
 
 
 def small_file_fragmentation(spark, tables_dir):
+    """Per prefix, how many objects are small, from each object's latest logged size."""
     return reports.small_file_fragmentation(_logs(spark, tables_dir))
 
 
 def latency_percentiles_by_prefix(spark, tables_dir):
+    """Median, 95th and 99th percentile of total and turnaround time per prefix and operation."""
     return reports.latency_percentiles_by_prefix(_logs(spark, tables_dir))
 
 
 def status_mix_hourly(spark, tables_dir):
+    """Share of each HTTP status among the requests of every UTC hour."""
     return reports.status_mix_hourly(_logs(spark, tables_dir))
 
 
 def client_referrer_endpoint_traffic(spark, tables_dir):
+    """Requests and bytes by client family, by referrer and by endpoint."""
     return reports.client_referrer_endpoint_traffic(_logs(spark, tables_dir))
 
 
 def objects_per_request(spark, tables_dir):
+    """Per request ID: records, distinct keys and distinct operations."""
     return reports.objects_per_request(_logs(spark, tables_dir))
 
 
 def database_traffic_profile(spark, tables_dir):
+    """Per database (key segment 3) and UTC hour of day: requests, daily mean and busiest day."""
     return reports.database_traffic_profile(_logs(spark, tables_dir))
 
 
 def traffic_anomalies(spark, tables_dir, start="2026-10-12 00:00:00", end="2026-11-08 23:00:00"):
+    """Prefix-hours whose request count departs sharply from the prefix's norm."""
     return reports.traffic_anomalies(_logs(spark, tables_dir), start, end)
 
 
 def throttled_prefix_seconds(spark, tables_dir):
+    """Prefix-seconds with at least one throttled request (503 or SlowDown), with their traffic."""
     return reports.throttled_prefix_seconds(_logs(spark, tables_dir))
 
 
 def error_rate_by_prefix_hour(spark, tables_dir):
+    """Client (4xx) and server (5xx) error counts and share per prefix, date and hour."""
     return reports.error_rate_by_prefix_hour(_logs(spark, tables_dir))
 
 
 def top_keys(spark, tables_dir, k=10):
+    """The ``k`` most requested keys of each date; ties at the boundary are kept."""
     return reports.top_keys(_logs(spark, tables_dir), k)
 
 
 def top_requesters_by_bytes(spark, tables_dir, k=10):
+    """The ``k`` principals with the most bytes sent over the whole log; ties kept."""
     return reports.top_requesters_by_bytes(_logs(spark, tables_dir), k)
 
 
 def bytes_by_bucket_day(spark, tables_dir):
+    """Requests, bytes sent and bytes written per bucket, date and operation."""
     return reports.bytes_by_bucket_day(_logs(spark, tables_dir))
 
 
 def requester_activity(spark, tables_dir):
+    """Per principal and date: requests, distinct addresses, distinct keys and errors."""
     return reports.requester_activity(_logs(spark, tables_dir))
 
 
 def approx_distinct_keys_by_prefix_day(spark, tables_dir):
+    """Requests and an HLL estimate of distinct keys per prefix and date."""
     return reports.approx_distinct_keys_by_prefix_day(_logs(spark, tables_dir))
 
 
 def latency_by_hour_of_day(spark, tables_dir):
+    """Mean and worst total and turnaround time per operation and UTC hour of day."""
     return reports.latency_by_hour_of_day(_logs(spark, tables_dir))
 
 
@@ -286,14 +301,17 @@ def prefix_rate_limit_headroom(spark, tables_dir):
 
 
 def missing_hours(spark, tables_dir):
+    """UTC hours between the first and last request with no request at all."""
     return audit.missing_hours(_logs(spark, tables_dir))
 
 
 def partition_volume(spark, tables_dir):
+    """Rows, distinct keys and bytes sent per (requestdate, requesthour), NULL pair included."""
     return audit.partition_volume(_logs(spark, tables_dir))
 
 
 def duplicate_deliveries(spark, tables_dir):
+    """Per request date: rows, distinct rows, extra copies and records seen more than once."""
     return audit.duplicate_deliveries(_logs(spark, tables_dir))
 
 
@@ -321,50 +339,62 @@ def failed_constraints(spark, tables_dir):
 
 
 def key_path_edges(spark, tables_dir):
+    """Typed edges of every distinct key of the log table."""
     return _edges(spark, tables_dir)
 
 
 def key_tree_relationships(spark, tables_dir):
+    """Distinct (parent, object, type) relationships of the name-identified key tree."""
     return _relationships(spark, tables_dir)
 
 
 def relationship_count(spark, tables_dir):
+    """Number of relationships, as one row."""
     return tree.relationship_count(_relationships(spark, tables_dir))
 
 
 def files_per_parent(spark, tables_dir):
+    """Per parent name (NULL root included), its children typed ``file``; zero kept."""
     return tree.files_per_parent(_relationships(spark, tables_dir))
 
 
 def tree_files(spark, tables_dir):
+    """The leaf edge of every key: key, parent, object and file (object equals file)."""
     return tree.tree_files(_edges(spark, tables_dir))
 
 
 def partitioned_files(spark, tables_dir):
+    """Leaf edges whose parent is a ``name=value`` folder with a literal '='."""
     return tree.partitioned_files(_edges(spark, tables_dir))
 
 
 def tree_folders(spark, tables_dir):
+    """Every non-leaf edge: key, level, parent, object and file."""
     return tree.tree_folders(_edges(spark, tables_dir))
 
 
 def distinct_folders(spark, tables_dir):
+    """Distinct names used above a leaf anywhere, as ``folder``."""
     return tree.distinct_folders(_edges(spark, tables_dir))
 
 
 def tree_entities(spark, tables_dir):
+    """All parent and child names once each, as ``stage``; the NULL root once."""
     return tree.tree_entities(_relationships(spark, tables_dir))
 
 
 def node_root_distance(spark, tables_dir):
+    """Fewest parent steps from the root to each name of the name-identified tree."""
     return tree.node_root_distance(_edges(spark, tables_dir))
 
 
 def folder_catalog(spark, tables_dir):
+    """Folder, partition and file nodes identified by full path, with roll-ups."""
     return tree.folder_catalog(_logs(spark, tables_dir))
 
 
 def hierarchy_shapes(spark, tables_dir):
+    """Node-type sequences (e.g. ``folder/folder/partition/file``) per top-level prefix."""
     return tree.hierarchy_shapes(_logs(spark, tables_dir))
 
 

@@ -2,11 +2,14 @@
 
     python -m logbeam.plans.cli overwrite ROOT TARGET START END [--max-records N]
     python -m logbeam.plans.cli append ROOT TABLE START END
+    python -m logbeam.plans.cli compact SOURCE DEST [--max-files N]
 
 ``overwrite`` loads the raw day folders ``ROOT/yy-MM-dd`` for the ISO
 dates in ``[START, END)`` (one day if equal) into the partitioned dataset
 at ``TARGET``, replacing only the date-hour partitions the run holds.
 ``append`` adds the same rows to the existing catalog table ``TABLE``.
+``compact`` rewrites the log dataset at ``SOURCE`` into year, month and day
+partitions at ``DEST`` (which must not exist), files in time order.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logbeam.plans import ingest
-from logbeam.plans.sinks import DEFAULT_MAX_RECORDS
+from logbeam.plans.sinks import DEFAULT_MAX_RECORDS, compact_dataset
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -34,6 +37,10 @@ def build_parser() -> argparse.ArgumentParser:
     app.add_argument("table")
     app.add_argument("start")
     app.add_argument("end")
+    comp = sub.add_parser("compact", help="rewrite a log dataset into day partitions")
+    comp.add_argument("source")
+    comp.add_argument("dest")
+    comp.add_argument("--max-files", type=int, default=None)
     return parser
 
 
@@ -42,8 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"logbeam-repack-{args.mode}").getOrCreate()
     if args.mode == "overwrite":
         ingest.repack_overwrite(spark, args.root, args.target, args.start, args.end, args.max_records)
-    else:
+    elif args.mode == "append":
         ingest.repack_append(spark, args.root, args.table, args.start, args.end)
+    else:
+        compact_dataset(spark, args.source, args.dest, args.max_files)
     return 0
 
 

@@ -203,3 +203,14 @@ def test_load_and_verify_writes_results_next_to_load(spark, raw_root, tmp_path):
     assert out[0].completeness == pytest.approx(5 / 6) and out[0].overall_status == "Error"
     assert spark.read.parquet(f"{target}/_quality_failures").count() == 1
     assert spark.read.parquet(target).count() == 6
+
+
+def test_command_line_jobs(spark, raw_root, tmp_path):
+    from logbeam.plans import cli
+
+    target = str(tmp_path / "cli")
+    assert cli.main(["overwrite", str(raw_root), target, "2026-11-02", "2026-11-03"]) == 0
+    assert spark.read.parquet(target).count() == 3
+    dest = str(tmp_path / "cli-compact")
+    assert cli.main(["compact", target, dest, "--max-files", "2"]) == 0
+    assert spark.read.parquet(dest).count() == 2

@@ -74,3 +74,21 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001, tmp_path):
     sink(logs, 0)
     got = reports.status_minute_counts(spark, path)
     assert got.agg(F.sum("requests")).first()[0] == logs.where(F.col("requesttimestamp").isNotNull()).count()
+
+
+def test_rollup_snapshots_keep_totals(spark, sf001, tmp_path):
+    logs = spark.read.parquet(f"{sf001}/access_logs.parquet")
+    path = str(tmp_path / "partials")
+    sink = reports._partials_sink(path, reports.status_minute_partial)
+    halves = logs.randomSplit([0.5, 0.5], seed=3)
+    sink(halves[0], 0)
+    sink(halves[1], 1)
+    before = rows(reports.status_minute_counts(spark, path))
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 1
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 1
+    assert rows(reports.status_minute_counts(spark, path)) == before
+    sink(logs, 2)
+    after = reports.status_minute_counts(spark, path)
+    assert after.agg(F.sum("requests")).first()[0] == 2 * logs.where(F.col("requesttimestamp").isNotNull()).count()
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 2
+    assert rows(reports.status_minute_counts(spark, path)) == rows(after)

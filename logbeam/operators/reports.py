@@ -170,14 +170,15 @@ def _merged_pick(position, low, ties, tie_value, values):
 
 def traffic_anomalies(
     logs: DataFrame,
-    start="2026-10-12 00:00:00",
-    end="2026-11-08 23:00:00",
+    start=None,
+    end=None,
     threshold: float = 5.0,
 ) -> DataFrame:
     """Prefix-hours whose request count departs sharply from the prefix's norm.
 
     For each prefix, requests are counted in every UTC hour from ``start``
-    to ``end`` inclusive, zero hours included.  The norm is the median of
+    to ``end`` inclusive (by default the first and last hour with a timed
+    request), zero hours included.  The norm is the median of
     those counts and the spread their median absolute deviation (MAD);
     ``score = (requests - median) / (1.4826 * mad)``.  Hours with
     ``mad > 0`` and ``|score| > threshold`` are reported.
@@ -188,6 +189,17 @@ def traffic_anomalies(
     Zero hours are listed only for prefixes where a zero count itself
     scores as an anomaly.
     """
+    if start is None or end is None:
+        first, last = logs.agg(
+            F.date_trunc("hour", F.min("requesttimestamp")),
+            F.date_trunc("hour", F.max("requesttimestamp")),
+        ).first()
+        if first is None:
+            return logs.sparkSession.createDataFrame(
+                [], "prefix string, hour_start timestamp, requests bigint, median double, mad double, score double"
+            )
+        start = first if start is None else start
+        end = last if end is None else end
     lo = F.to_timestamp(F.lit(str(start)))
     hi = F.to_timestamp(F.lit(str(end)))
     hours = int((_ts(end) - _ts(start)).total_seconds() // 3600) + 1

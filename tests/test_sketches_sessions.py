@@ -119,3 +119,14 @@ def test_anomalies_include_quiet_hours(spark):
     assert set(got) == want and len(want) == 1
     r = got[("p/", end, 0)]
     assert r.median == med and r.mad == mad
+
+
+def test_anomaly_window_defaults_to_the_data(spark):
+    start = dt.datetime(2026, 11, 2, 0)
+    counts = [100, 102, 98, 101, 99, 100, 103, 97, 100, 0, 100]
+    rows = []
+    for h, c in enumerate(counts):
+        rows += [{"ts": start + dt.timedelta(hours=h, seconds=i % 60), "key": "p/x"} for i in range(c)]
+    got = {(r.hour_start, r.requests) for r in reports.traffic_anomalies(log_rows(spark, rows)).collect()}
+    assert got == {(start + dt.timedelta(hours=9), 0)}
+    assert reports.traffic_anomalies(log_rows(spark, [{}])).count() == 0

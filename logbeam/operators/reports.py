@@ -183,11 +183,12 @@ def traffic_anomalies(
     ``score = (requests - median) / (1.4826 * mad)``.  Hours with
     ``mad > 0`` and ``|score| > threshold`` are reported.
 
-    Per prefix only the non-zero hours are gathered (at most one per hour
-    of the window, so bounded by the window, not the data) and sorted once;
-    the zero hours are accounted for by position, never materialised.
-    Zero hours are listed only for prefixes where a zero count itself
-    scores as an anomaly.
+    Per prefix only the non-zero hours are gathered, as (hour, count)
+    pairs - at most one per hour of the window, so bounded by the window,
+    not the data - and sorted once; the zero hours enter the median and
+    MAD by position, never materialised.  Zero hours are listed only for
+    prefixes where a zero count itself scores as an anomaly.  The whole
+    report is one scan and two aggregations, with no joins.
     """
     if start is None or end is None:
         first, last = logs.agg(
@@ -212,20 +213,23 @@ def traffic_anomalies(
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     n = F.lit(hours)
-    first, second = F.floor((n - 1) / 2) + 1, F.floor(n / 2) + 1
-    sorted_counts = counts.groupBy("prefix").agg(
-        F.array_sort(F.collect_list("requests")).alias("nz")
+    first_pos, second_pos = F.floor((n - 1) / 2) + 1, F.floor(n / 2) + 1
+    per_prefix = counts.groupBy("prefix").agg(
+        F.collect_list(F.struct("hour_start", "requests")).alias("busy"),
+        F.array_sort(F.collect_list("requests")).alias("nz"),
     )
     zeros = n - F.size("nz")
-    with_median = sorted_counts.select(
+    with_median = per_prefix.select(
         "prefix",
+        "busy",
         "nz",
         zeros.alias("zeros"),
-        ((_pick(first, zeros, F.col("nz")) + _pick(second, zeros, F.col("nz"))) / 2).alias("median"),
+        ((_pick(first_pos, zeros, F.col("nz")) + _pick(second_pos, zeros, F.col("nz"))) / 2).alias("median"),
     )
     # Deviations of the zero hours all equal the median; the others are sorted once.
     deviations = with_median.select(
         "prefix",
+        "busy",
         "median",
         "zeros",
         F.array_sort(
@@ -235,35 +239,39 @@ def traffic_anomalies(
     below = F.size(F.filter("dev", lambda d: d < F.col("median")))
     stats = deviations.select(
         "prefix",
+        "busy",
         "median",
         (
             (
-                _merged_pick(first, below, F.col("zeros"), F.col("median"), F.col("dev"))
-                + _merged_pick(second, below, F.col("zeros"), F.col("median"), F.col("dev"))
+                _merged_pick(first_pos, below, F.col("zeros"), F.col("median"), F.col("dev"))
+                + _merged_pick(second_pos, below, F.col("zeros"), F.col("median"), F.col("dev"))
             )
             / 2
         ).alias("mad"),
     ).where(F.col("mad") > 0)
+    scale = F.lit(1.4826) * F.col("mad")
+    quiet_scores = F.abs((F.lit(0.0) - F.col("median")) / scale) > threshold
+    missing = F.array_except(
+        F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR")),
+        F.transform("busy", lambda b: b["hour_start"]),
+    )
+    quiet = F.transform(
+        missing,
+        lambda h: F.struct(h.alias("hour_start"), F.lit(0).cast("long").alias("requests")),
+    )
+    slots = F.when(quiet_scores, F.concat(F.col("busy"), quiet)).otherwise(F.col("busy"))
+    exploded = stats.select("prefix", "median", "mad", F.explode(slots).alias("slot"))
     score = (F.col("requests") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))
-    busy = counts.join(stats, "prefix").withColumn("score", score)
-    zero_score = (F.lit(0.0) - F.col("median")) / (F.lit(1.4826) * F.col("mad"))
-    quiet_prefixes = stats.where(F.abs(zero_score) > threshold)
-    quiet = (
-        quiet_prefixes.select(
+    return (
+        exploded.select(
             "prefix",
+            F.col("slot.hour_start").alias("hour_start"),
+            F.col("slot.requests").alias("requests"),
             "median",
             "mad",
-            F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
         )
-        .join(counts.select("prefix", "hour_start"), ["prefix", "hour_start"], "left_anti")
-        .withColumn("requests", F.lit(0).cast("long"))
         .withColumn("score", score)
-    )
-    cols = ["prefix", "hour_start", "requests", "median", "mad", "score"]
-    return (
-        busy.select(*cols)
         .where(F.abs(F.col("score")) > threshold)
-        .unionByName(quiet.select(*cols))
     )
 
 

@@ -152,10 +152,13 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     against the NULL partition alone.
     """
     spark = source.sparkSession
+    # Persisted because it feeds both the date-hour set and the rows to add;
+    # a lost block is recomputed from the source.
     incoming = (
         source.select(*ACCESS_LOG_COLUMNS)
         .withColumn("_identity", _identity_hash(source))
         .dropDuplicates(["_identity"])
+        .persist()
     )
     try:
         existing = spark.read.parquet(target)
@@ -171,8 +174,11 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
         new_timed = incoming.where(timed).join(have, keys, "left_anti")
         untimed = existing.where(~timed).select(_identity_hash(existing).alias("_identity"))
         new_untimed = incoming.where(~timed).join(untimed, "_identity", "left_anti")
-        incoming = new_timed.unionByName(new_untimed)
-    append_partitions(incoming.drop("_identity"), target, max_records)
+        additions = new_timed.unionByName(new_untimed)
+    else:
+        additions = incoming
+    append_partitions(additions.drop("_identity"), target, max_records)
+    incoming.unpersist()
 
 
 def load_and_verify(

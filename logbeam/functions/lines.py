@@ -20,7 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One token and the single space before it (none at the start of the line).
-TOKEN_PATTERN = r'(?:^| )(\[[^\] ]* [+-][0-9]{4}\]|".*?"(?= |\z)|[^ ]*)'
+# The quoted form reads: a quote, then runs of non-quotes separated by quotes
+# that are not followed by a space or the line end, then the closing quote.
+# Possessive quantifiers make every alternative scan its text once.
+TOKEN_PATTERN = (
+    r'(?:^| )(\[[^\] ]*+ [+-][0-9]{4}\]|"[^"]*+(?:"(?! |\z)[^"]*+)*+"(?= |\z)|[^ ]*+)'
+)
 
 # Number of leading tokens that make up one record.
 FIELD_COUNT = 24

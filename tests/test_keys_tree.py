@@ -111,3 +111,17 @@ def test_prefix_plus_file_is_key_and_depth_edges(spark, sample):
     for r in tree.key_path_edges(logs).collect():
         per_key[r.key] = per_key.get(r.key, 0) + 1
     assert per_key == {k: k.count("/") + 1 for k in set(sample)}
+
+
+def test_table_paths_keep_shallow_keys(spark):
+    logs = log_rows(
+        spark,
+        [
+            {"ts": "2026-10-30 01:00:00", "key": "readme.txt"},
+            {"ts": "2026-10-30 02:00:00", "key": "s/z/src/f/" + "t" * 60 + "/x"},
+            {"ts": "2026-10-30 03:00:00", "key": "s/z/src/f/tab/x"},
+            {"ts": "2026-11-01 03:00:00", "key": "other/day"},
+        ],
+    )
+    got = {tuple(r) for r in keys.table_paths(logs, ["2026-10-30"], 50).collect()}
+    assert got == {("readme.txt", "", "", "", "", 0), ("s", "z", "src", "f", "tab", 3)}

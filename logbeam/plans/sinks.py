@@ -211,15 +211,26 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(name)
 
 
-def table_statistics(spark: SparkSession, name: str) -> DataFrame:
+def table_statistics(spark: SparkSession, name: str, ndv_error: float = 0.02) -> DataFrame:
     """Compute and read back table and column statistics of a catalog table.
 
     ``ANALYZE TABLE ... FOR ALL COLUMNS`` scans the table once and stores
     row count, NULL counts, distinct-value estimates and maximum lengths in
     the catalog, where the cost-based optimizer and users can read them.
-    The result has one row per column.
+    Distinct counts come from HyperLogLog++ sketches, run here at
+    ``ndv_error`` relative standard deviation (so a 10% miss is a
+    five-sigma event at the default).  The result has one row per column.
     """
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    key = "spark.sql.statistics.ndv.maxError"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(ndv_error))
+    try:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     stats = info.get("Statistics", "")
     rows = None

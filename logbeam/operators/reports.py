@@ -474,3 +474,29 @@ def error_code_breakdown(logs: DataFrame) -> DataFrame:
         F.min("requesttimestamp").alias("first_seen"),
         F.max("requesttimestamp").alias("last_seen"),
     )
+
+
+# Operations that create or replace an object, and that remove one.
+OBJECT_CREATES = ("REST.PUT.OBJECT", "REST.COPY.OBJECT", "REST.POST.UPLOAD")
+OBJECT_REMOVALS = (
+    "REST.DELETE.OBJECT",
+    "REST.POST.MULTI_OBJECT_DELETE",
+    "BATCH.DELETE.OBJECT",
+    "S3.EXPIRE.OBJECT",
+)
+
+
+def storage_growth_by_prefix_day(logs: DataFrame) -> DataFrame:
+    """Per prefix and date, objects created and removed and bytes written.
+
+    Only successful requests (status 2xx) change storage.  Objects are
+    counted as distinct keys; bytes written sum the object sizes of puts,
+    copies and uploaded parts, as in :func:`bytes_by_bucket_day`.
+    """
+    op = F.col("operation")
+    ok = logs.where(F.col("httpstatus").rlike(r"^2[0-9][0-9]$") & F.col("requestdate").isNotNull())
+    return ok.groupBy(K.prefix(F.col("key")).alias("prefix"), "requestdate").agg(
+        F.count_distinct(F.when(op.isin(*OBJECT_CREATES), F.col("key"))).alias("objects_created"),
+        F.sum(F.when(op.isin(*WRITE_OPERATIONS), F.col("objectsize"))).alias("bytes_written"),
+        F.count_distinct(F.when(op.isin(*OBJECT_REMOVALS), F.col("key"))).alias("objects_removed"),
+    )

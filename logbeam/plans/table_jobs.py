@@ -292,6 +292,11 @@ def error_code_breakdown(spark, tables_dir):
     return reports.error_code_breakdown(_logs(spark, tables_dir))
 
 
+def storage_growth_by_prefix_day(spark, tables_dir):
+    """Per prefix and date, objects created and removed and bytes written."""
+    return reports.storage_growth_by_prefix_day(_logs(spark, tables_dir))
+
+
 def prefix_rate_limit_headroom(spark, tables_dir):
     """Per prefix, the busiest second's reads and writes against the store's limits."""
     return reports.prefix_rate_limit_headroom(_logs(spark, tables_dir))

@@ -14,6 +14,7 @@ overwriting that hour then replaces what an earlier load wrote there;
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from logbeam.plans.sinks import (
 )
 from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS, RAW_FIELDS
 from logbeam.session import use_utc
-from logbeam.sources.raw import day_folders, read_raw_range
+from logbeam.sources.raw import as_date, day_folders, read_raw_logs, read_raw_range
 
 
 def parsed_range(spark: SparkSession, root: str, start, end) -> DataFrame:
@@ -70,6 +71,73 @@ def repack_append(spark: SparkSession, root: str, table: str, start, end) -> Dat
     return rows
 
 
+def _existing_folders(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """The day folders among ``names`` that exist under ``root``."""
+    found = []
+    for name in names:
+        try:
+            spark.read.text(f"{root.rstrip('/')}/{name}")
+        except AnalysisException:
+            continue
+        found.append(name)
+    return found
+
+
+def repack_by_request_date(
+    spark: SparkSession,
+    root: str,
+    target: str,
+    start,
+    end,
+    margin_days: int = 1,
+    max_records: int = DEFAULT_MAX_RECORDS,
+) -> DataFrame:
+    """Load the request dates ``[start, end)`` without losing late lines.
+
+    Unlike :func:`repack_overwrite`, request time and not folder picks the
+    rows: the day folders of the range are read together with up to
+    ``margin_days`` folders on each side (those that exist), and only rows
+    whose request date is in the range are written, replacing those dates'
+    date-hour partitions.  A line filed up to ``margin_days`` late therefore
+    lands in its own hour alongside that hour's other lines, and rerunning
+    a range leaves the table unchanged.  Every folder of the range itself
+    must exist.
+
+    Lines of the range's own folders without a request time are written to
+    ``<target>/_rejects``, partitioned by folder (folders starting with '_'
+    are not read as table data).  Returns, per request date, the timed
+    lines of the range's folders that fall outside the range - the dates a
+    caller should load next to include them.
+    """
+    use_utc(spark)
+    owned = day_folders(start, end)
+    if not owned:
+        return spark.createDataFrame([], "requestdate date, lines bigint")
+    first, stop = as_date(start), as_date(end)
+    last = first if first == stop else stop - dt.timedelta(days=1)
+    margin_before = [(first - dt.timedelta(days=i)).strftime("%y-%m-%d") for i in range(margin_days, 0, -1)]
+    margin_after = [(last + dt.timedelta(days=i)).strftime("%y-%m-%d") for i in range(1, margin_days + 1)]
+    folders = [*_existing_folders(spark, root, margin_before), *owned, *_existing_folders(spark, root, margin_after)]
+    raw = read_raw_logs(spark, [f"{root.rstrip('/')}/{f}" for f in folders], with_source=True)
+    parsed = parse_access_logs(raw, on_malformed="keep", keep=["log_folder", "value"])
+    in_range = F.col("requestdate").between(F.lit(first), F.lit(last))
+    overwrite_partitions(parsed.where(in_range), target, max_records)
+    own_folder = F.col("log_folder").isin(owned)
+    (
+        parsed.where(own_folder & F.col("requesttimestamp").isNull())
+        .select("log_folder", "value")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("log_folder")
+        .parquet(f"{target.rstrip('/')}/_rejects")
+    )
+    return (
+        parsed.where(own_folder & F.col("requestdate").isNotNull() & ~in_range)
+        .groupBy("requestdate")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 @dataclass
 class RunResult:
     """Outcome of one requested ingest run."""

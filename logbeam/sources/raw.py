@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 FOLDER_FORMAT = "%y-%m-%d"
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a ``date``, ``datetime`` or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -30,7 +31,7 @@ def day_folders(start, end) -> list[str]:
 
     Equal dates mean that one day; a reversed range means no day.
     """
-    first, last = _as_date(start), _as_date(end)
+    first, last = as_date(start), as_date(end)
     if first == last:
         return [first.strftime(FOLDER_FORMAT)]
     days = (last - first).days

@@ -214,3 +214,37 @@ def test_command_line_jobs(spark, raw_root, tmp_path):
     dest = str(tmp_path / "cli-compact")
     assert cli.main(["compact", target, dest, "--max-files", "2"]) == 0
     assert spark.read.parquet(dest).count() == 2
+
+
+def test_loading_by_request_date_keeps_late_lines(spark, raw_root, tmp_path):
+    target = str(tmp_path / "t")
+    spill = ingest.repack_by_request_date(spark, str(raw_root), target, "2026-11-03", "2026-11-03")
+    assert [(r.requestdate, r.lines) for r in spill.collect()] == [(dt.date(2026, 11, 2), 1)]
+    spill = ingest.repack_by_request_date(spark, str(raw_root), target, "2026-11-02", "2026-11-02")
+    assert spill.collect() == []
+    ids = sorted(r.requestid for r in spark.read.parquet(target).collect())
+    # The late line of the 2nd filed on the 3rd sits beside its hour's other line.
+    assert ids == ["A1", "A2", "A23", "B1", "LATE"]
+    rejects = spark.read.parquet(f"{target}/_rejects").collect()
+    assert [(r.log_folder, r.value) for r in rejects] == [("26-11-03", "junk line")]
+    before = sorted(tuple(str(v) for v in r) for r in spark.read.parquet(target).collect())
+    ingest.repack_by_request_date(spark, str(raw_root), target, "2026-11-02", "2026-11-02")
+    after = sorted(tuple(str(v) for v in r) for r in spark.read.parquet(target).collect())
+    assert after == before
+
+
+def test_loading_by_request_date_reports_spillover(spark, raw_root, tmp_path):
+    target = str(tmp_path / "t")
+    spill = ingest.repack_by_request_date(spark, str(raw_root), target, "2026-11-03", "2026-11-03", margin_days=0)
+    assert [(r.requestdate, r.lines) for r in spill.collect()] == [(dt.date(2026, 11, 2), 1)]
+    with pytest.raises(AnalysisException):
+        ingest.repack_by_request_date(spark, str(raw_root), target, "2026-11-04", "2026-11-04")
+
+
+def test_command_line_loads_request_dates(spark, raw_root, tmp_path, capsys):
+    from logbeam.plans import cli
+
+    target = str(tmp_path / "cli-dates")
+    assert cli.main(["overwrite-dates", str(raw_root), target, "2026-11-03", "2026-11-04"]) == 0
+    assert "2026-11-02: 1 lines" in capsys.readouterr().out
+    assert [r.requestid for r in spark.read.parquet(target).collect()] == ["B1"]

@@ -9,7 +9,13 @@ rows to an existing catalog table (so a rerun duplicates them).
 Folder membership, not request time, picks the lines: a late line from an
 earlier day is written under its own request date and hour.  Note that
 overwriting that hour then replaces what an earlier load wrote there;
-:func:`logbeam.operators.audit.late_line_audit` reports such lines.
+:func:`logbeam.operators.audit.late_line_audit` reports such lines, and
+:func:`repack_by_request_date` loads by request date instead, reading
+neighbouring day folders so late lines are kept.
+
+``replay_load_runs`` applies a list of such runs, ``merge_new_records``
+adds only unseen records, and ``load_and_verify`` gates a load with the
+completeness rules.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from logbeam.operators.parse import parse_access_logs
 from logbeam.operators.quality import failed_constraints, verify

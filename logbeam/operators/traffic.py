@@ -78,6 +78,24 @@ def prefix_request_rate(logs: DataFrame, per_day: bool = True) -> DataFrame:
     )
 
 
+# The per-second rate report as Spark SQL over a catalog table, for
+# publishing as a view that always reflects the table's current contents.
+PREFIX_REQUEST_RATE_VIEW_SQL = """
+SELECT requestdate,
+       requesthour,
+       substr(key, 1, length(key) - length(substring_index(key, '/', -1))) AS prefix,
+       operation,
+       minute(requesttimestamp) AS requestminute,
+       second(requesttimestamp) AS requestsecond,
+       count(1) AS num_simultaneous_requests,
+       avg(bytessent) AS avg_bytessent
+FROM {table}
+GROUP BY requestdate, requesthour,
+         substr(key, 1, length(key) - length(substring_index(key, '/', -1))),
+         operation, minute(requesttimestamp), second(requesttimestamp)
+"""
+
+
 def hot_prefixes(rates: DataFrame, threshold: int = 5500) -> DataFrame:
     """Prefix-seconds whose request count is strictly above ``threshold``.
 

@@ -17,7 +17,7 @@ from logbeam.operators.parse import parse_access_logs
 from logbeam.plans import sinks
 from logbeam.schema import ACCESS_LOG_COLUMNS
 from logbeam.session import new_work_dir, use_utc
-from logbeam.sources.tables import load_table
+from logbeam.sources.tables import load_table, table_path
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,14 +139,18 @@ def prefix_second_stats(spark, tables_dir, table="prefix_second_stats"):
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
-def prefix_request_rate(spark, tables_dir, view="prefix_request_rate"):
-    """Per-second request rate per prefix, published as a reusable view."""
-    logs = _logs(spark, tables_dir)
-    source = f"{view}_source"
-    logs.createOrReplaceTempView(source)
-    rates = traffic.prefix_request_rate(spark.table(source))
-    rates.createOrReplaceTempView(view)
-    return spark.table(view)
+def prefix_request_rate(spark, tables_dir, view="prefix_request_rate", table="access_logs_source"):
+    """Per-second request rate per prefix, published as a reusable catalog view.
+
+    The log files are registered as an external table (no data is copied)
+    and the view stores the report's SQL over it, so it always reflects the
+    table's current contents.
+    """
+    use_utc(spark)
+    location = table_path(tables_dir, "access_logs")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    return sinks.publish_view(spark, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table=table))
 
 
 def hot_prefixes(spark, tables_dir, threshold=5500):

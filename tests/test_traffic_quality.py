@@ -120,3 +120,24 @@ def test_sort_requests_orders_untimed_first(spark):
     times = [r.requesttimestamp for r in sort_requests(log_rows(spark, rows).repartition(3)).collect()]
     assert times[:2] == [None, None]
     assert times[2:] == sorted(times[2:])
+
+
+def test_published_rate_view_equals_the_report(spark, tmp_path):
+    from logbeam.plans import sinks
+
+    logs = log_rows(
+        spark,
+        [{"ts": "2026-10-30 12:00:00", "bytessent": 5}, {"ts": "2026-10-30 12:00:00"}, {"key": "x"}, {"ts": "2026-10-31 12:00:00", "key": "a/b/c"}],
+    )
+    path = str(tmp_path / "logs")
+    logs.write.parquet(path)
+    spark.sql("DROP TABLE IF EXISTS rate_view_source")
+    spark.sql(f"CREATE TABLE rate_view_source USING parquet LOCATION '{path}'")
+    view = sinks.publish_view(
+        spark, "rate_view", traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table="rate_view_source")
+    )
+    assert not spark.catalog.getTable("rate_view").isTemporary
+    want = traffic.prefix_request_rate(spark.read.parquet(path))
+    assert view.columns == want.columns
+    as_set = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
+    assert as_set(view) == as_set(want)

@@ -29,7 +29,7 @@ from logbeam.functions import keys as K
 from logbeam.operators.sessions import fold_minutes, sessions_from_folds
 from logbeam.schema import ACCESS_LOG_SCHEMA
 from logbeam.session import use_utc
-from logbeam.streaming.ingest import parsed_stream, read_line_stream
+from logbeam.streaming.ingest import parsed_stream, read_line_stream, read_text_stream
 
 
 def _partials_sink(path: str, partial: Callable[[DataFrame], DataFrame]):
@@ -153,11 +153,22 @@ def prefix_second_partial(batch: DataFrame) -> DataFrame:
 
 
 def start_prefix_second_counts(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, max_files_per_trigger=None, trigger=None
+    spark: SparkSession,
+    landing: str,
+    path: str,
+    checkpoint: str,
+    max_files_per_trigger=None,
+    trigger=None,
+    text: bool = False,
 ) -> StreamingQuery:
-    """Live per-second request counts by prefix and operation from delivered raw lines."""
+    """Live per-second request counts by prefix and operation from delivered raw lines.
+
+    ``landing`` holds line-record Parquet files, or with ``text`` the raw
+    text files in day folders as the log service delivers them.
+    """
     use_utc(spark)
-    stream = parsed_stream(read_line_stream(spark, landing, max_files_per_trigger))
+    source = read_text_stream if text else read_line_stream
+    stream = parsed_stream(source(spark, landing, max_files_per_trigger))
     return start_partials(stream, path, checkpoint, prefix_second_partial, trigger)
 
 

@@ -92,3 +92,20 @@ def test_rollup_snapshots_keep_totals(spark, sf001, tmp_path):
     assert after.agg(F.sum("requests")).first()[0] == 2 * logs.where(F.col("requesttimestamp").isNotNull()).count()
     assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 2
     assert rows(reports.status_minute_counts(spark, path)) == rows(after)
+
+
+def test_prefix_counts_from_delivered_text(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/raw_log_lines.parquet")
+    root = tmp_path / "delivered"
+    for folder in [r.log_folder for r in raw.select("log_folder").distinct().collect()]:
+        raw.where(F.col("log_folder") == folder).select("value").coalesce(1).write.text(str(root / folder))
+    path, ckpt = str(tmp_path / "partials"), str(tmp_path / "ckpt")
+    reports.start_prefix_second_counts(spark, str(root), path, ckpt, max_files_per_trigger=3, text=True).awaitTermination()
+    got = reports.prefix_second_counts(spark, path)
+    parsed = parse_access_logs(raw, on_malformed="drop").where(F.col("requesttimestamp").isNotNull())
+    want = (
+        with_prefix(parsed)
+        .groupBy(F.col("requesttimestamp").alias("window_start"), "prefix", "operation")
+        .agg(F.count(F.lit(1)).alias("request_count"), F.avg("turnaroundtime").alias("avg_turnaroundtime"))
+    )
+    assert rows(got.select(*want.columns)) == rows(want)

@@ -30,11 +30,11 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "raw_log_lines")
 
 
-def _edges(spark, tables_dir):
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree.key_path_edges(_logs(spark, tables_dir))
 
 
-def _relationships(spark, tables_dir):
+def _relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree.relationships(_edges(spark, tables_dir))
 
 
@@ -64,37 +64,37 @@ def delivery_file_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Key paths -------------------------------------------------------------
 
 
-def key_levels(spark, tables_dir):
+def key_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leading five levels of each distinct key."""
     return keys.key_levels_table(_logs(spark, tables_dir))
 
 
-def key_parts(spark, tables_dir):
+def key_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prefix, file, lengths and depth of each distinct key."""
     return keys.key_parts(_logs(spark, tables_dir))
 
 
-def top_level_systems(spark, tables_dir):
+def top_level_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct first key segments."""
     return keys.top_level_systems(_logs(spark, tables_dir))
 
 
-def table_paths(spark, tables_dir, dates=("2026-10-30", "2026-10-31"), max_length=50):
+def table_paths(spark: SparkSession, tables_dir: str, dates=("2026-10-30", "2026-10-31"), max_length=50) -> DataFrame:
     """Distinct system/zone/source/folder/table paths on the given dates."""
     return keys.table_paths(_logs(spark, tables_dir), dates, max_length)
 
 
-def storage_areas(spark, tables_dir, exclude_zones=("config",)):
+def storage_areas(spark: SparkSession, tables_dir: str, exclude_zones=("config",)) -> DataFrame:
     """Distinct storage areas, zones, databases and areas outside excluded zones."""
     return keys.storage_areas(_logs(spark, tables_dir), exclude_zones)
 
 
-def zone_databases(spark, tables_dir, zone="curated"):
+def zone_databases(spark: SparkSession, tables_dir: str, zone="curated") -> DataFrame:
     """Distinct databases and areas of one zone."""
     return keys.zone_databases(_logs(spark, tables_dir), zone)
 
 
-def zone_keys(spark, tables_dir, zone="curated"):
+def zone_keys(spark: SparkSession, tables_dir: str, zone="curated") -> DataFrame:
     """Distinct keys of one zone."""
     return keys.zone_keys(_logs(spark, tables_dir), zone)
 
@@ -102,22 +102,22 @@ def zone_keys(spark, tables_dir, zone="curated"):
 # Lookups, sorts, limits ----------------------------------------------
 
 
-def active_hours(spark, tables_dir):
+def active_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct UTC hours with requests."""
     return traffic.active_hours(_logs(spark, tables_dir))
 
 
-def request_lookup(spark, tables_dir, request_id="7500E2533DD54915"):
+def request_lookup(spark: SparkSession, tables_dir: str, request_id="7500E2533DD54915") -> DataFrame:
     """All records of one request ID."""
     return filters.request_lookup(_logs(spark, tables_dir), request_id)
 
 
-def sort_requests(spark, tables_dir):
+def sort_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records in request-time order, untimed first."""
     return filters.sort_requests(_logs(spark, tables_dir)).select(*ACCESS_LOG_COLUMNS)
 
 
-def preview(spark, tables_dir, n=10):
+def preview(spark: SparkSession, tables_dir: str, n=10) -> DataFrame:
     """A few records."""
     return filters.preview(_logs(spark, tables_dir), n).select(*ACCESS_LOG_COLUMNS)
 
@@ -130,7 +130,7 @@ PREFIX_SECOND_STATS_COLUMNS = [
 ]
 
 
-def prefix_second_stats(spark, tables_dir, table="prefix_second_stats"):
+def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_second_stats") -> DataFrame:
     """Flagship report, saved as a table partitioned by request date and read back."""
     report = traffic.prefix_second_stats(_logs(spark, tables_dir))
     saved = sinks.materialize(
@@ -139,7 +139,7 @@ def prefix_second_stats(spark, tables_dir, table="prefix_second_stats"):
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
-def prefix_request_rate(spark, tables_dir, view="prefix_request_rate", table="access_logs_source"):
+def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_request_rate", table="access_logs_source") -> DataFrame:
     """Per-second request rate per prefix, published as a reusable catalog view.
 
     The log files are registered as an external table (no data is copied)
@@ -153,7 +153,7 @@ def prefix_request_rate(spark, tables_dir, view="prefix_request_rate", table="ac
     return sinks.publish_view(spark, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table=table))
 
 
-def hot_prefixes(spark, tables_dir, threshold=5500):
+def hot_prefixes(spark: SparkSession, tables_dir: str, threshold=5500) -> DataFrame:
     """Prefix-seconds above the per-prefix request-rate limit."""
     return traffic.hot_prefixes(traffic.prefix_request_rate(_logs(spark, tables_dir)), threshold)
 
@@ -161,7 +161,7 @@ def hot_prefixes(spark, tables_dir, threshold=5500):
 HTTP_STATUS_COLUMNS = ["requestdate", "requesttimestamp", "useragent", "httpstatus", "event_count"]
 
 
-def http_status_counts(spark, tables_dir, table="http_status_counts"):
+def http_status_counts(spark: SparkSession, tables_dir: str, table="http_status_counts") -> DataFrame:
     """Per-second status counts, saved as a table partitioned by request date."""
     report = traffic.http_status_counts(_logs(spark, tables_dir))
     saved = sinks.materialize(
@@ -170,40 +170,43 @@ def http_status_counts(spark, tables_dir, table="http_status_counts"):
     return saved.select(*HTTP_STATUS_COLUMNS)
 
 
-def local_hour_traffic(spark, tables_dir, date="2026-10-30", tz="Australia/Brisbane"):
+def local_hour_traffic(spark: SparkSession, tables_dir: str, date="2026-10-30", tz="Australia/Brisbane") -> DataFrame:
     """One UTC date's requests by local date and hour."""
     return traffic.local_hour_traffic(_logs(spark, tables_dir), date, tz)
 
 
 def agent_hourly_counts(
-    spark, tables_dir, useragent='"lakeloader/4.2 (linux; x86_64)"', dates=("2026-10-30", "2026-10-31")
-):
+    spark: SparkSession,
+    tables_dir: str,
+    useragent: str = '"lakeloader/4.2 (linux; x86_64)"',
+    dates=("2026-10-30", "2026-10-31"),
+) -> DataFrame:
     """Hourly counts of one client on chosen dates, in time order."""
     return traffic.agent_hourly_counts(_logs(spark, tables_dir), useragent, dates)
 
 
-def key_lifetimes(spark, tables_dir, table="key_lifetimes"):
+def key_lifetimes(spark: SparkSession, tables_dir: str, table="key_lifetimes") -> DataFrame:
     """First and last request time per key, saved as a catalog table."""
     report = traffic.key_lifetimes(_logs(spark, tables_dir))
     return sinks.materialize(report, table, path=new_work_dir(spark, table))
 
 
-def zone_operation_stats(spark, tables_dir):
+def zone_operation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and latency statistics of object reads and writes per zone."""
     return traffic.zone_operation_stats(_logs(spark, tables_dir))
 
 
-def key_read_stats(spark, tables_dir):
+def key_read_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and latency of reads per key."""
     return traffic.key_read_stats(_logs(spark, tables_dir))
 
 
-def time_coverage(spark, tables_dir):
+def time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest request time."""
     return traffic.time_coverage(_logs(spark, tables_dir))
 
 
-def clock_minute_count(spark, tables_dir, at="12:00"):
+def clock_minute_count(spark: SparkSession, tables_dir: str, at="12:00") -> DataFrame:
     """Requests on any date in the clock minute of ``at``."""
     return traffic.clock_minute_count(_logs(spark, tables_dir), at)
 
@@ -211,97 +214,97 @@ def clock_minute_count(spark, tables_dir, at="12:00"):
 # Extended reports ----------------------------------------------------
 
 
-def small_file_fragmentation(spark, tables_dir):
+def small_file_fragmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prefix, how many objects are small, from each object's latest logged size."""
     return reports.small_file_fragmentation(_logs(spark, tables_dir))
 
 
-def latency_percentiles_by_prefix(spark, tables_dir):
+def latency_percentiles_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of total and turnaround time per prefix and operation."""
     return reports.latency_percentiles_by_prefix(_logs(spark, tables_dir))
 
 
-def status_mix_hourly(spark, tables_dir):
+def status_mix_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each HTTP status among the requests of every UTC hour."""
     return reports.status_mix_hourly(_logs(spark, tables_dir))
 
 
-def client_referrer_endpoint_traffic(spark, tables_dir):
+def client_referrer_endpoint_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes by client family, by referrer and by endpoint."""
     return reports.client_referrer_endpoint_traffic(_logs(spark, tables_dir))
 
 
-def objects_per_request(spark, tables_dir):
+def objects_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request ID: records, distinct keys and distinct operations."""
     return reports.objects_per_request(_logs(spark, tables_dir))
 
 
-def database_traffic_profile(spark, tables_dir):
+def database_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per database (key segment 3) and UTC hour of day: requests, daily mean and busiest day."""
     return reports.database_traffic_profile(_logs(spark, tables_dir))
 
 
-def traffic_anomalies(spark, tables_dir, start="2026-10-12 00:00:00", end="2026-11-08 23:00:00"):
+def traffic_anomalies(spark: SparkSession, tables_dir: str, start="2026-10-12 00:00:00", end="2026-11-08 23:00:00") -> DataFrame:
     """Prefix-hours whose request count departs sharply from the prefix's norm."""
     return reports.traffic_anomalies(_logs(spark, tables_dir), start, end)
 
 
-def throttled_prefix_seconds(spark, tables_dir):
+def throttled_prefix_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prefix-seconds with at least one throttled request (503 or SlowDown), with their traffic."""
     return reports.throttled_prefix_seconds(_logs(spark, tables_dir))
 
 
-def error_rate_by_prefix_hour(spark, tables_dir):
+def error_rate_by_prefix_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client (4xx) and server (5xx) error counts and share per prefix, date and hour."""
     return reports.error_rate_by_prefix_hour(_logs(spark, tables_dir))
 
 
-def top_keys(spark, tables_dir, k=10):
+def top_keys(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
     """The ``k`` most requested keys of each date; ties at the boundary are kept."""
     return reports.top_keys(_logs(spark, tables_dir), k)
 
 
-def top_requesters_by_bytes(spark, tables_dir, k=10):
+def top_requesters_by_bytes(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
     """The ``k`` principals with the most bytes sent over the whole log; ties kept."""
     return reports.top_requesters_by_bytes(_logs(spark, tables_dir), k)
 
 
-def bytes_by_bucket_day(spark, tables_dir):
+def bytes_by_bucket_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes sent and bytes written per bucket, date and operation."""
     return reports.bytes_by_bucket_day(_logs(spark, tables_dir))
 
 
-def requester_activity(spark, tables_dir):
+def requester_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per principal and date: requests, distinct addresses, distinct keys and errors."""
     return reports.requester_activity(_logs(spark, tables_dir))
 
 
-def approx_distinct_keys_by_prefix_day(spark, tables_dir):
+def approx_distinct_keys_by_prefix_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and an HLL estimate of distinct keys per prefix and date."""
     return reports.approx_distinct_keys_by_prefix_day(_logs(spark, tables_dir))
 
 
-def latency_by_hour_of_day(spark, tables_dir):
+def latency_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and worst total and turnaround time per operation and UTC hour of day."""
     return reports.latency_by_hour_of_day(_logs(spark, tables_dir))
 
 
-def security_posture_by_bucket(spark, tables_dir):
+def security_posture_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bucket, legacy-signature, plaintext, anonymous, presigned and denied requests."""
     return reports.security_posture_by_bucket(_logs(spark, tables_dir))
 
 
-def error_code_breakdown(spark, tables_dir):
+def error_code_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed requests per operation, status and error code."""
     return reports.error_code_breakdown(_logs(spark, tables_dir))
 
 
-def storage_growth_by_prefix_day(spark, tables_dir):
+def storage_growth_by_prefix_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prefix and date, objects created and removed and bytes written."""
     return reports.storage_growth_by_prefix_day(_logs(spark, tables_dir))
 
 
-def prefix_rate_limit_headroom(spark, tables_dir):
+def prefix_rate_limit_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prefix, the busiest second's reads and writes against the store's limits."""
     return reports.prefix_rate_limit_headroom(_logs(spark, tables_dir))
 
@@ -309,17 +312,17 @@ def prefix_rate_limit_headroom(spark, tables_dir):
 # Audits --------------------------------------------------------------
 
 
-def missing_hours(spark, tables_dir):
+def missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC hours between the first and last request with no request at all."""
     return audit.missing_hours(_logs(spark, tables_dir))
 
 
-def partition_volume(spark, tables_dir):
+def partition_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct keys and bytes sent per (requestdate, requesthour), NULL pair included."""
     return audit.partition_volume(_logs(spark, tables_dir))
 
 
-def duplicate_deliveries(spark, tables_dir):
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request date: rows, distinct rows, extra copies and records seen more than once."""
     return audit.duplicate_deliveries(_logs(spark, tables_dir))
 
@@ -327,19 +330,19 @@ def duplicate_deliveries(spark, tables_dir):
 # Quality -------------------------------------------------------------
 
 
-def completeness(spark, tables_dir):
+def completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Present share of every log column, NULL-only and with placeholders."""
     logs = _logs(spark, tables_dir)
     return quality.completeness(logs.select(*ACCESS_LOG_COLUMNS))
 
 
-def verify_log_quality(spark, tables_dir):
+def verify_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured completeness rules over the log table."""
     rules = load_table(spark, tables_dir, "quality_rules")
     return quality.verify(_logs(spark, tables_dir), rules)
 
 
-def failed_constraints(spark, tables_dir):
+def failed_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed completeness constraints with messages."""
     return quality.failed_constraints(verify_log_quality(spark, tables_dir))
 
@@ -347,62 +350,62 @@ def failed_constraints(spark, tables_dir):
 # Key tree ------------------------------------------------------------
 
 
-def key_path_edges(spark, tables_dir):
+def key_path_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed edges of every distinct key of the log table."""
     return _edges(spark, tables_dir)
 
 
-def key_tree_relationships(spark, tables_dir):
+def key_tree_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (parent, object, type) relationships of the name-identified key tree."""
     return _relationships(spark, tables_dir)
 
 
-def relationship_count(spark, tables_dir):
+def relationship_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of relationships, as one row."""
     return tree.relationship_count(_relationships(spark, tables_dir))
 
 
-def files_per_parent(spark, tables_dir):
+def files_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parent name (NULL root included), its children typed ``file``; zero kept."""
     return tree.files_per_parent(_relationships(spark, tables_dir))
 
 
-def tree_files(spark, tables_dir):
+def tree_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaf edge of every key: key, parent, object and file (object equals file)."""
     return tree.tree_files(_edges(spark, tables_dir))
 
 
-def partitioned_files(spark, tables_dir):
+def partitioned_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf edges whose parent is a ``name=value`` folder with a literal '='."""
     return tree.partitioned_files(_edges(spark, tables_dir))
 
 
-def tree_folders(spark, tables_dir):
+def tree_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-leaf edge: key, level, parent, object and file."""
     return tree.tree_folders(_edges(spark, tables_dir))
 
 
-def distinct_folders(spark, tables_dir):
+def distinct_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct names used above a leaf anywhere, as ``folder``."""
     return tree.distinct_folders(_edges(spark, tables_dir))
 
 
-def tree_entities(spark, tables_dir):
+def tree_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All parent and child names once each, as ``stage``; the NULL root once."""
     return tree.tree_entities(_relationships(spark, tables_dir))
 
 
-def node_root_distance(spark, tables_dir):
+def node_root_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest parent steps from the root to each name of the name-identified tree."""
     return tree.node_root_distance(_edges(spark, tables_dir))
 
 
-def folder_catalog(spark, tables_dir):
+def folder_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folder, partition and file nodes identified by full path, with roll-ups."""
     return tree.folder_catalog(_logs(spark, tables_dir))
 
 
-def hierarchy_shapes(spark, tables_dir):
+def hierarchy_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node-type sequences (e.g. ``folder/folder/partition/file``) per top-level prefix."""
     return tree.hierarchy_shapes(_logs(spark, tables_dir))
 
@@ -410,7 +413,7 @@ def hierarchy_shapes(spark, tables_dir):
 # Sinks over the log table -------------------------------------------
 
 
-def write_subset(spark, tables_dir, n=100_000):
+def write_subset(spark: SparkSession, tables_dir: str, n=100_000) -> DataFrame:
     """Write a trial copy of at most ``n`` rows twice to one place; return what is there."""
     logs = _logs(spark, tables_dir).select(*ACCESS_LOG_COLUMNS)
     dest = new_work_dir(spark, "subset")
@@ -422,7 +425,7 @@ def write_subset(spark, tables_dir, n=100_000):
 # Models --------------------------------------------------------------
 
 
-def turnaround_time_model(spark, tables_dir, split_date="2026-11-02"):
+def turnaround_time_model(spark: SparkSession, tables_dir: str, split_date="2026-11-02") -> DataFrame:
     """Train and evaluate the processing-time model; save it and its test predictions."""
     from logbeam.operators import models
 
@@ -432,28 +435,28 @@ def turnaround_time_model(spark, tables_dir, split_date="2026-11-02"):
     )
 
 
-def traffic_clusters(spark, tables_dir, k=4):
+def traffic_clusters(spark: SparkSession, tables_dir: str, k=4) -> DataFrame:
     """Databases grouped by the shape of their hourly traffic."""
     from logbeam.operators import models
 
     return models.traffic_clusters(_logs(spark, tables_dir), k)
 
 
-def outlier_scores(spark, tables_dir):
+def outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SOS outlier probability of every request's processing time among its peers."""
     from logbeam.operators import models
 
     return models.outlier_scores(_logs(spark, tables_dir))
 
 
-def frequent_keys_approx(spark, tables_dir, support=0.01, error=0.005):
+def frequent_keys_approx(spark: SparkSession, tables_dir: str, support=0.01, error=0.005) -> DataFrame:
     """Heavy-hitter keys per bucket from mergeable bounded summaries."""
     from logbeam.operators import sketches
 
     return sketches.frequent_keys_approx(_logs(spark, tables_dir), support, error)
 
 
-def client_sessions(spark, tables_dir):
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of activity per client address (batch form)."""
     from logbeam.operators import sessions
 

@@ -95,7 +95,8 @@ def turnaround_time_model(
 
     ``baseline_rmse`` is the test error of always predicting the training
     mean; ``rmse`` is the model's.  The fitted pipeline is saved to
-    ``model_path`` and the test predictions to ``predictions_path``.
+    ``model_path`` and the test predictions to ``predictions_path``; both
+    must not exist yet.
     """
     spark = logs.sparkSession
     data = turnaround_features(logs)
@@ -105,12 +106,12 @@ def turnaround_time_model(
     train_rows, mean = train.agg(F.count(F.lit(1)), F.avg("label")).first()
     model = turnaround_pipeline(seed).fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     predicted = model.transform(test)
     if predictions_path:
         predicted.select(
             "requestid", "requesttimestamp", "operation", "label", "prediction"
-        ).write.mode("overwrite").parquet(predictions_path)
+        ).write.mode("errorifexists").parquet(predictions_path)
         predicted = spark.read.parquet(predictions_path)
     rmse = RegressionEvaluator(metricName="rmse").evaluate(predicted)
     test_rows, baseline = predicted.agg(

@@ -21,6 +21,7 @@ completeness rules.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -269,13 +270,17 @@ def load_and_verify(
     The completeness rules run over the rows this load produced (blank
     rows from unmatched lines included).  The per-rule results, and the
     failed constraints with messages, are written next to the load under
-    ``<target>/_quality`` and ``<target>/_quality_failures`` (folders
-    starting with '_' are not read as table data).
+    ``<target>/_quality/load=<stamp>`` and ``<target>/_quality_failures/
+    load=<stamp>``, one new folder per load (folders starting with '_' are
+    not read as table data).  Returns this load's per-rule results.
     """
     rows = repack_overwrite(spark, root, target, start, end, max_records)
     results = verify(rows, rules)
-    results.write.mode("overwrite").parquet(f"{target}/_quality")
-    failed_constraints(spark.read.parquet(f"{target}/_quality")).write.mode("overwrite").parquet(
-        f"{target}/_quality_failures"
+    stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    where = f"{target.rstrip('/')}/_quality/load={stamp}"
+    results.write.mode("errorifexists").parquet(where)
+    saved = spark.read.parquet(where)
+    failed_constraints(saved).write.mode("errorifexists").parquet(
+        f"{target.rstrip('/')}/_quality_failures/load={stamp}"
     )
-    return spark.read.parquet(f"{target}/_quality")
+    return saved

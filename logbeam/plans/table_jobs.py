@@ -10,6 +10,8 @@ back.  Every parameter can be overridden by keyword.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logbeam.operators import audit, filters, keys, quality, reports, traffic, tree
@@ -139,17 +141,17 @@ def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_seco
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
-def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_request_rate", table="access_logs_source") -> DataFrame:
+def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_request_rate") -> DataFrame:
     """Per-second request rate per prefix, published as a reusable catalog view.
 
-    The log files are registered as an external table (no data is copied)
-    and the view stores the report's SQL over it, so it always reflects the
-    table's current contents.
+    The log files are registered as an external table (no data is copied;
+    one table per location, named from a digest of it) and the view stores
+    the report's SQL over it, so it always reflects the files' contents.
     """
     use_utc(spark)
     location = table_path(tables_dir, "access_logs")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    table = f"access_logs_at_{hashlib.sha1(location.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
     return sinks.publish_view(spark, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table=table))
 
 

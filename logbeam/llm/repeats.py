@@ -30,6 +30,8 @@ from logbeam.llm.words import full_windows, mix, text_key, window_hashes, word_h
 RUNS_PER_BUCKET = 1 << 21
 WORDS_AT_ONCE = 1 << 21
 KEY_BYTES = 16
+#: There are at least 2 ** 5 buckets, so that small inputs keep many cores busy as well.
+LEAST_BITS = 5
 
 
 def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -214,7 +216,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     columns = [c for c in docs.columns if c.lower() not in added or c == text_col]
     block = (window + 1) // 2
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    bits = max(1, int(np.ceil(np.log2(max(1, size / 6 / RUNS_PER_BUCKET)))))
+    bits = max(LEAST_BITS, int(np.ceil(np.log2(max(1, size / 6 / RUNS_PER_BUCKET)))))
     own = docs.select(F.struct(*[F.col(c) for c in columns]).alias("row"), text_key(F.col(text_col)).alias("text_key"))
     own = own.where("text_key is not null")
     text = F.col(f"row.`{text_col}`")
@@ -222,7 +224,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     # Both joins below read the same shuffled texts, with the same columns, so Spark shuffles them once.
     marked = own.join(blocks, "text_key", "left")
     near = marked.select("row", "text_key", F.when(F.col("starts").isNotNull(), word_hashes(text)).alias("hashes"), "starts")
-    windows = repeated_windows(near, block, window, max(1, bits - 2))
+    windows = repeated_windows(near, block, window, max(LEAST_BITS, bits - 2))
     cutter = F.pandas_udf(cut_words, "n_words long, n_removed long, kept_text string")
     cut = own.join(windows, "text_key", "left").select("row", cutter(text, "windows", F.lit(window)).alias("cut"))
     return cut.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], *[F.col(f"cut.{c}").alias(c) for c in added])

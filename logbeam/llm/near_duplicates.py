@@ -7,10 +7,10 @@ registers; a register keeps the earliest.  A shingle stops once its next arrival
 is later than all of the text's registers.  Two texts agree in a register with a
 probability equal to their weighted Jaccard similarity.
 
-Texts that agree in all registers of a band share a bucket.  Buckets are searched
-in rounds: some of their texts lead, and the others are compared with these,
-unless they are known to be in the same group.  A link needs an exact Jaccard
-similarity of the plain shingle sets.
+Texts that agree in all registers of a band share a bucket.  One text leads each
+bucket and is compared with the others; where that leaves several groups in a bucket, all its
+texts are compared in blocks.  A link needs an exact Jaccard similarity of the
+plain shingle sets.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeam.llm.repeats import batches_of_words
@@ -28,8 +29,9 @@ from logbeam.session import ensure_checkpoint_dir, new_work_dir
 
 BANDS = 28
 ROWS = 5
-#: Texts that lead a bucket in each round after the first.
-LEADERS = 8
+#: Blocks in which crowded buckets are compared: about so many texts, and so many shingles at a time.
+BLOCK = 1024
+COLUMNS = 4096
 LENGTH_BITS = 8
 
 
@@ -149,39 +151,66 @@ def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     return groups.join(labels, "group", "left").select("text_key", F.coalesce("label", "group").alias("group"))
 
 
+def linked_in_block(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links that join texts of different groups, found by comparing all texts of a block.
+
+    `rows` has text_key, group and shingles.  Shared shingles are counted by products
+    of the texts' presence vectors.  Each text comes with one text of its joined group.
+    """
+    sizes = rows["shingles"].map(len).to_numpy(np.float64)
+    codes, values = pd.factorize(np.concatenate(rows["shingles"].to_numpy()))
+    common = np.bincount(codes) > 1
+    column = (np.cumsum(common) - 1)[codes]
+    text = np.repeat(np.arange(len(rows)), sizes.astype(int))[common[codes]]
+    column = column[common[codes]]
+    shared = np.zeros((len(rows), len(rows)), np.float32)
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    for start in range(0, int(common.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        present = np.zeros((len(rows), COLUMNS), np.float32)
+        present[text[part], column[part] - start] = 1
+        shared += present @ present.T
+    alike = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared)
+    groups = pd.factorize(rows["group"])[0]
+    alike |= groups[:, None] == groups[None, :]
+    label, before = np.arange(len(rows)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.where(alike, label[None, :], len(rows)).min(axis=1)
+    joined = groups[label] != groups
+    keys = rows["group"].to_numpy()
+    return pd.DataFrame({"a": keys[joined], "b": keys[label[joined]]}).drop_duplicates()
+
+
 def link_buckets(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Groups of texts, as (text_key, group), from rows of (bucket, text_key).
 
-    First the smallest key of each bucket leads.  Then the next few texts lead in
-    every bucket that still holds several groups, until all have led: no pair of a
-    bucket stays untried unless other links already join it.
+    First every text is compared with the smallest key of each of its buckets,
+    which joins most copies.  In buckets that still hold several groups all texts are then
+    compared, in blocks of bounded size; no pair of a bucket stays untried.
     """
-    groups = buckets.select("text_key").distinct().withColumn("group", F.col("text_key")).checkpoint()
     leaders = buckets.groupBy("bucket").agg(F.min("text_key").alias("leader"))
-    last = leaders.select("bucket", F.col("leader").alias("last"))
     pairs = buckets.join(leaders, "bucket").where("leader < text_key").select(F.col("leader").alias("a"), F.col("text_key").alias("b"))
-    open_buckets = buckets
-    while True:
-        links = similar(pairs.distinct(), sets, threshold).checkpoint()
-        if not links.isEmpty():
-            one = groups.select(F.col("text_key").alias("a"), F.col("group").alias("x"))
-            other = groups.select(F.col("text_key").alias("b"), F.col("group").alias("y"))
-            between = links.join(one, "a").join(other, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-            groups = joined_groups(groups, between).checkpoint()
-        members = open_buckets.select("bucket", "text_key").join(groups, "text_key")
-        several = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-        several = several.where("least != most").select("bucket")
-        # texts that have not led yet, in the order of their keys
-        open_buckets = members.join(several, "bucket").join(last, "bucket").checkpoint()
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("text_key"))
-        leading = open_buckets.where("text_key > last").withColumn("turn", turn).where(F.col("turn") <= LEADERS)
-        leading = leading.select("bucket", F.col("text_key").alias("leader"), F.col("group").alias("led")).checkpoint()
-        if leading.isEmpty():
-            return groups
-        last = leading.groupBy("bucket").agg(F.max("leader").alias("last")).checkpoint()
-        # earlier leaders have met everyone, so each pair is tried from its smaller key
-        tried = open_buckets.join(leading, "bucket").where("leader < text_key and led != group")
-        pairs = tried.select(F.col("leader").alias("a"), F.col("text_key").alias("b"))
+    alone = buckets.select("text_key").distinct().withColumn("group", F.col("text_key"))
+    groups = stored(joined_groups(alone, similar(pairs.distinct(), sets, threshold)), "groups")
+
+    members = buckets.join(groups, "text_key")
+    several = members.groupBy("bucket").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
+    placed = (
+        members.join(several.where("least != most").select("bucket", "blocks"), "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
+        .select("bucket", "text_key", "group", "block", other.alias("other"))
+        .select("bucket", "text_key", "group", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+        .join(sets, "text_key")
+    )
+    links = placed.groupBy("bucket", "one", "two").applyInPandas(
+        lambda rows: linked_in_block(rows, threshold), "a binary, b binary"
+    )
+    return joined_groups(groups, links)
 
 
 def group_near_duplicates(

@@ -125,21 +125,23 @@ FIXED = 9
 
 @dataclass(frozen=True)
 class Signature:
-    """A rule: `pattern` is tried on texts that hold `keyword`."""
+    """A license name, tried on texts that hold `keyword`.
+
+    The settings, as (priority, certainty, pattern), are tried where the name itself matches.
+    """
 
     label: str
     keyword: str
-    pattern: str
-    priority: int
-    certainty: float
+    name: str
+    settings: tuple[tuple[int, float, str], ...]
 
 
 def signatures() -> list[Signature]:
-    """Fixed phrases, then every license name in every setting."""
-    rules = [Signature(label, phrase, phrase, FIXED, 1.0) for phrase, label in PHRASES.items()]
+    """Fixed phrases, then every license name with its settings."""
+    rules = [Signature(label, phrase, phrase, ((FIXED, 1.0, phrase),)) for phrase, label in PHRASES.items()]
     for line in NAMES.strip().splitlines():
         label, keyword, name = (part.strip() for part in line.split(" | "))
-        rules += [Signature(label, keyword, setting.format(name), p, sure) for p, sure, setting in SETTINGS]
+        rules.append(Signature(label, keyword, name, tuple((p, sure, s.format(name)) for p, sure, s in SETTINGS)))
     return rules
 
 
@@ -148,15 +150,19 @@ def plain_words(text: Column) -> Column:
 
     A-Z become lower case.  Words are runs of digits, a-z and all characters beyond ASCII.
     """
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    text = F.coalesce(text, F.lit(""))
+    # the only characters beyond ASCII whose lower case holds a letter of a-z
+    unusual = F.contains(text, F.lit("\u0130")) | F.contains(text, F.lit("\u212a"))
+    exact = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower = F.when(unusual, exact).otherwise(F.lower(text))
+    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++", " ")
 
 
 def spaces(text: Column) -> Column:
     return F.char_length(text) - F.char_length(F.replace(text, F.lit(" ")))
 
 
-def places(words: Column, rule: Column) -> Column:
+def places(words: Column, label: Column, rule: Column) -> Column:
     """Where a rule matches: (start, end) in words, with the rule's other fields."""
     between = F.transform(F.split(words, rule["pattern"], -1), spaces)
     inside = F.transform(F.regexp_extract_all(words, rule["pattern"], F.lit(0)), spaces)
@@ -171,7 +177,7 @@ def places(words: Column, rule: Column) -> Column:
             end.alias("end"),
             rule["priority"].alias("priority"),
             rule["certainty"].alias("certainty"),
-            rule["label"].alias("label"),
+            label.alias("label"),
         )
         return F.when(x["width"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["found"], F.array(hit)).alias("found"))
@@ -180,6 +186,22 @@ def places(words: Column, rule: Column) -> Column:
     return F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda state: state["found"])
 
 
+def _as_column(signature: Signature) -> Column:
+    def whole_words(pattern: str) -> Column:
+        return F.lit(f" {pattern}(?= )")
+
+    settings = [
+        F.struct(F.lit(p).alias("priority"), F.lit(sure).alias("certainty"), whole_words(pattern).alias("pattern"))
+        for p, sure, pattern in signature.settings
+    ]
+    return F.struct(
+        F.lit(signature.label).alias("label"),
+        F.lit(f" {signature.keyword}").alias("keyword"),
+        whole_words(signature.name).alias("name"),
+        F.array(*settings).alias("settings"),
+    )
+
+
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All license notices of every text.
 
@@ -191,25 +213,18 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     added = ("n_words", "phrases", "notices")
     kept = [c for c in docs.columns if c.lower() not in added]
-    rules = F.array(
-        *[
-            F.struct(
-                F.lit(r.label).alias("label"),
-                F.lit(f" {r.keyword}").alias("keyword"),
-                F.lit(f" {r.pattern}(?= )").alias("pattern"),
-                F.lit(r.priority).alias("priority"),
-                F.lit(r.certainty).alias("certainty"),
-            )
-            for r in signatures()
-        ]
-    )
+    rules = F.array(*[_as_column(signature) for signature in signatures()])
     keywords = sorted({r.keyword for r in signatures()}, key=len)
     shortest = [k for i, k in enumerate(keywords) if not any(k.startswith(s) for s in keywords[:i])]
     any_keyword = " (?:" + "|".join(shortest) + ")"
 
     def detect(words: Column) -> Column:
-        tried = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]))
-        return F.flatten(F.transform(tried, lambda rule: places(words, rule)))
+        named = F.filter(rules, lambda r: F.contains(words, r["keyword"]) & F.regexp(words, r["name"]))
+        return F.flatten(
+            F.transform(
+                named, lambda r: F.flatten(F.transform(r["settings"], lambda setting: places(words, r["label"], setting)))
+            )
+        )
 
     def lasting(found: Column) -> Column:
         def hidden(x: Column) -> Column:

@@ -103,7 +103,7 @@ RULES = (
     Rule("odd word length", lambda text: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
     Rule("many symbols", lambda text: F.col("n_symbols") * 10 > F.col("n_words")),
     Rule("repeated lines", lambda text: F.col("n_dup_lines") * 10 > 3 * F.size(F.split(text, "\n"))),
-    Rule("few letters", lambda text: F.regexp_count(text, F.lit(r"\p{L}")) * 10 < 6 * F.col("word_chars")),
+    Rule("few letters", lambda text: F.regexp_count(text, F.lit(r"[^\p{L}\s]")) * 10 > 4 * F.col("word_chars")),
     Rule("shouting", lambda text: F.regexp_count(text, F.lit(r"\p{Lu}")) * 10 > 3 * F.col("word_chars")),
     Rule("cut-off lines", lambda text: F.regexp_count(text, F.lit(r"(?:\.\.\.|…)\s*(?:\n|$)")) * 10 > 3 * F.size(F.split(text, "\n"))),
 )

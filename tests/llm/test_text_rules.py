@@ -73,7 +73,7 @@ def test_license_notices(spark, text, phrases, notices):
 
 
 def test_phrase_places_match_plain_python(odd_docs, spark):
-    texts = [f"x{i} Under the MIT license " * (i % 4) + "é cc. by, nc cc by nc K" * (i % 3) for i in range(12)]
+    texts = [f"x{i} Under the MIT license " * (i % 4) + "é cc. by, nc cc by nc \u212a" * (i % 3) for i in range(12)]
     got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))
     for row, text in zip(got.orderBy(F.monotonically_increasing_id()).collect(), texts, strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -90,7 +90,7 @@ def test_phrase_places_match_plain_python(odd_docs, spark):
 def test_licenses_of_odd_and_no_rows(odd_docs, no_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count()
     assert licenses.scan_licenses(no_docs).count() == 0
-    assert len(licenses.signatures()) > 300
+    assert sum(len(s.settings) for s in licenses.signatures()) > 300
 
 
 def test_language_of_held_out_documents(spark, sf001):

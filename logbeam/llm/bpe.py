@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A worker remembers at least so many of the latest words, and at most twice as many.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class Memory(dict):

@@ -6,7 +6,7 @@ exactly one space, and is the first of these that matches:
 1. a bracketed time ending in a signed four-digit UTC offset,
    e.g. ``[06/Feb/2019:00:00:38 +0000]``;
 2. the shortest double-quoted run whose closing quote precedes a space or
-   the end of the line, so ``"a "b" c"`` stays one token;
+   the end of the line, so ``"a "b"c d"`` stays one token;
 3. a possibly empty run of non-spaces, so two spaces in a row give an
    empty field and later fields keep their positions.
 
@@ -36,7 +36,7 @@ REQUIRED_TOKENS = (1, 2, 4, 5, 6, 7, 8, 24)
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop one trailing carriage return left by CRLF line endings."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.char_length(line) - 1)).otherwise(line)
 
 
 def tokenize(line: Column) -> Column:

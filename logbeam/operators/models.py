@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -75,10 +75,15 @@ def turnaround_features(logs: DataFrame) -> DataFrame:
 
 def turnaround_pipeline(seed: int = 7) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
+    encoded = [f"{c}_mean" for c in CATEGORICAL]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*indexed, *NUMERIC], outputCol="features"),
+            # each category becomes its mean label, so their number has no limit
+            TargetEncoder(inputCols=indexed, outputCols=encoded, targetType="continuous", handleInvalid="keep"),
+            # plain numbers: the encoder's columns still say that they hold categories
+            SQLTransformer(statement=f"SELECT *, {', '.join(f'{c} + 0 AS {c}_value' for c in encoded)} FROM __THIS__"),
+            VectorAssembler(inputCols=[*[f"{c}_value" for c in encoded], *NUMERIC], outputCol="features"),
             RandomForestRegressor(numTrees=50, maxDepth=8, maxBins=64, minInstancesPerNode=10, seed=seed),
         ]
     )
@@ -269,10 +274,9 @@ def outlier_scores(logs: DataFrame, perplexity: float = 30.0) -> DataFrame:
     probs = levels.groupBy("peer_group").applyInPandas(
         _sos_group(perplexity), "peer_group string, level long, outlier_probability double"
     )
-    # One row per (operation, size class, level): bounded by the operation
-    # vocabulary x 64 size classes x a few hundred levels, not by the data,
-    # so the lookup is broadcast and a hot level never skews a join task.
-    return rows.join(F.broadcast(probs), ["peer_group", "level"]).select(
+    # Usually few rows, but they grow with the operation texts in the log:
+    # adaptive execution decides whether to broadcast them.
+    return rows.join(probs, ["peer_group", "level"]).select(
         "requestid",
         "requesttimestamp",
         "operation",

@@ -144,11 +144,13 @@ def with_calendar_parts(df: DataFrame) -> DataFrame:
     They are read again from the ``requestdatetime`` text with its offset,
     so they are NULL wherever that text is not a real time.
     """
-    ts = request_time(F.col("requestdatetime"))
+    seconds = F.unix_timestamp(request_time(F.col("requestdatetime")))
+    # days since 1970 in UTC, whatever the session's time zone
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
     return df.withColumns(
         {
-            "requestyear": F.year(ts),
-            "requestmonth": F.month(ts),
-            "requestday": F.dayofmonth(ts),
+            "requestyear": F.year(day),
+            "requestmonth": F.month(day),
+            "requestday": F.dayofmonth(day),
         }
     )

@@ -192,8 +192,9 @@ def traffic_anomalies(
     """
     if start is None or end is None:
         first, last = logs.agg(
-            F.date_trunc("hour", F.min("requesttimestamp")),
-            F.date_trunc("hour", F.max("requesttimestamp")),
+            # as text: a timestamp would shift to the local time zone of this process
+            F.date_trunc("hour", F.min("requesttimestamp")).cast("string"),
+            F.date_trunc("hour", F.max("requesttimestamp")).cast("string"),
         ).first()
         if first is None:
             return logs.sparkSession.createDataFrame(

@@ -158,8 +158,8 @@ def node_root_distance(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
         )
         dist = relaxed.select("object", "distance")
         if relaxed.where("improved").isEmpty():
-            break
-    return dist
+            return dist
+    raise RuntimeError(f"distances still improve after {max_rounds} rounds")
 
 
 def folder_catalog(logs: DataFrame) -> DataFrame:

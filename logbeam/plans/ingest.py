@@ -25,10 +25,12 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
+from logbeam.operators.audit import row_digest
 from logbeam.operators.parse import parse_access_logs
 from logbeam.operators.quality import failed_constraints, verify
 from logbeam.plans.sinks import (
@@ -38,7 +40,7 @@ from logbeam.plans.sinks import (
     overwrite_partitions,
 )
 from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS, RAW_FIELDS
-from logbeam.session import use_utc
+from logbeam.session import new_work_dir, use_utc
 from logbeam.sources.raw import as_date, day_folders, read_raw_logs, read_raw_range
 
 
@@ -90,6 +92,16 @@ def _existing_folders(spark: SparkSession, root: str, names: list[str]) -> list[
     return found
 
 
+def _folders_holding(spark: SparkSession, target: str, first: dt.date, last: dt.date) -> list[str]:
+    """Day folders in which earlier loads met lines of the dates from ``first`` to ``last``."""
+    try:
+        delivered = spark.read.parquet(f"{target.rstrip('/')}/_delivered")
+    except AnalysisException:
+        return []
+    held = delivered.where(F.col("requestdate").between(F.lit(first), F.lit(last)))
+    return [r.log_folder for r in held.select("log_folder").distinct().collect()]
+
+
 def repack_by_request_date(
     spark: SparkSession,
     root: str,
@@ -102,19 +114,20 @@ def repack_by_request_date(
     """Load the request dates ``[start, end)`` without losing late lines.
 
     Unlike :func:`repack_overwrite`, request time and not folder picks the
-    rows: the day folders of the range are read together with up to
-    ``margin_days`` folders on each side (those that exist), and only rows
-    whose request date is in the range are written, replacing those dates'
-    date-hour partitions.  A line filed up to ``margin_days`` late therefore
-    lands in its own hour alongside that hour's other lines, and rerunning
-    a range leaves the table unchanged.  Every folder of the range itself
-    must exist.
-
-    Lines of the range's own folders without a request time are written to
-    ``<target>/_rejects``, partitioned by folder (folders starting with '_'
-    are not read as table data).  Returns, per request date, the timed
-    lines of the range's folders that fall outside the range - the dates a
-    caller should load next to include them.
+    rows: only rows whose request date is in the range are written, replacing
+    those dates' date-hour partitions.  They come from the day folders of the
+    range, from up to ``margin_days`` folders on each side (those that exist),
+    and from every other folder in which an earlier load met lines of these
+    dates, however late.  Each load notes the dates that its folders hold under
+    ``<target>/_delivered``.  Rerunning a range leaves the table unchanged.
+    Every folder of the range itself must exist.
+
+    The text is parsed once, into a work folder from which the table, the
+    rejects and the report are written.  Lines of the range's own folders
+    without a request time go to ``<target>/_rejects``, partitioned by folder
+    (folders starting with '_' are not read as table data).  Returns, per
+    request date, the timed lines of the range's folders that fall outside the
+    range - the dates a caller should load next to include them.
     """
     use_utc(spark)
     owned = day_folders(start, end)
@@ -122,22 +135,21 @@ def repack_by_request_date(
         return spark.createDataFrame([], "requestdate date, lines bigint")
     first, stop = as_date(start), as_date(end)
     last = first if first == stop else stop - dt.timedelta(days=1)
-    margin_before = [(first - dt.timedelta(days=i)).strftime("%y-%m-%d") for i in range(margin_days, 0, -1)]
-    margin_after = [(last + dt.timedelta(days=i)).strftime("%y-%m-%d") for i in range(1, margin_days + 1)]
-    folders = [*_existing_folders(spark, root, margin_before), *owned, *_existing_folders(spark, root, margin_after)]
+    near = [first - dt.timedelta(days=i) for i in range(margin_days, 0, -1)]
+    near += [last + dt.timedelta(days=i) for i in range(1, margin_days + 1)]
+    others = {day.strftime("%y-%m-%d") for day in near} | set(_folders_holding(spark, target, first, last))
+    folders = [*owned, *_existing_folders(spark, root, sorted(others - set(owned)))]
     raw = read_raw_logs(spark, [f"{root.rstrip('/')}/{f}" for f in folders], with_source=True)
-    parsed = parse_access_logs(raw, on_malformed="keep", keep=["log_folder", "value"])
+    staged = new_work_dir(spark, "parsed")
+    parse_access_logs(raw, on_malformed="keep", keep=["log_folder", "value"]).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
     in_range = F.col("requestdate").between(F.lit(first), F.lit(last))
+    held = parsed.where("requestdate is not null").groupBy("log_folder", "requestdate")
+    _replace_folders(held.agg(F.count(F.lit(1)).alias("lines")), f"{target.rstrip('/')}/_delivered")
     overwrite_partitions(parsed.where(in_range), target, max_records)
     own_folder = F.col("log_folder").isin(owned)
-    (
-        parsed.where(own_folder & F.col("requesttimestamp").isNull())
-        .select("log_folder", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_folder")
-        .parquet(f"{target.rstrip('/')}/_rejects")
-    )
+    untimed = parsed.where(own_folder & F.col("requesttimestamp").isNull()).select("log_folder", "value")
+    _replace_folders(untimed, f"{target.rstrip('/')}/_rejects")
     return (
         parsed.where(own_folder & F.col("requestdate").isNotNull() & ~in_range)
         .groupBy("requestdate")
@@ -145,6 +157,12 @@ def repack_by_request_date(
     )
 
 
+def _replace_folders(rows: DataFrame, path: str) -> None:
+    """Write rows by day folder, replacing what ``path`` holds of the same folders."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("log_folder").parquet(path)
+
+
 @dataclass
 class RunResult:
     """Outcome of one requested ingest run."""
@@ -167,15 +185,20 @@ def replay_load_runs(
     carries the ``run_no`` of the run that wrote it.  A run naming a
     missing folder fails before writing and leaves the table as it was;
     later runs still apply.  A run whose range is empty is recorded as
-    ``empty``.  The outcome of every run is appended to
-    ``<target>/_load_runs`` (folders starting with '_' are not table data).
+    ``empty``.  Any failure of a run in Spark is recorded as ``failed``.  Each
+    outcome is appended as soon as it is known to ``<target>/_load_runs`` (folders starting with '_' are not table data).
     """
     results = []
+
+    def record(outcome: RunResult) -> None:
+        results.append(outcome)
+        run_log(spark, [outcome]).write.mode("append").parquet(f"{target}/_load_runs")
+
     for run in sorted(runs, key=lambda r: r["run_no"]):
         run_no, mode = int(run["run_no"]), str(run["mode"])
         start, end = run["start_date"], run["end_date"]
         if not day_folders(start, end):
-            results.append(RunResult(run_no, mode, str(start), str(end), "empty"))
+            record(RunResult(run_no, mode, str(start), str(end), "empty"))
             continue
         try:
             rows = parsed_range(spark, root, start, end).withColumn("run_no", F.lit(run_no))
@@ -185,12 +208,10 @@ def replay_load_runs(
                 append_partitions(rows, target, max_records, extra=["run_no"])
             else:
                 raise ValueError(f"unknown mode {mode}")
-        except AnalysisException as err:
-            results.append(RunResult(run_no, mode, str(start), str(end), "failed", str(err).split("\n")[0]))
-            continue
-        results.append(RunResult(run_no, mode, str(start), str(end), "done"))
-    if results:
-        run_log(spark, results).write.mode("append").parquet(f"{target}/_load_runs")
+            outcome = RunResult(run_no, mode, str(start), str(end), "done")
+        except (PySparkException, Py4JJavaError) as err:
+            outcome = RunResult(run_no, mode, str(start), str(end), "failed", str(err).split("\n")[0])
+        record(outcome)
     return results
 
 
@@ -202,14 +223,6 @@ def run_log(spark: SparkSession, results: list[RunResult]) -> DataFrame:
     )
 
 
-def _identity_hash(df: DataFrame):
-    # Length-prefixed fields make the joined text unambiguous before hashing.
-    encoded = F.concat_ws(
-        "", *[F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)) for c in RAW_FIELDS]
-    )
-    return F.sha2(encoded, 256)
-
-
 def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
     """Add to the dataset at ``target`` only the source records it lacks.
 
@@ -220,10 +233,9 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
 
     Identities are compared through a SHA-256 digest of the fields, so the
     join ships one short key per row.  Equal records have equal request
-    dates and hours, so the target is first narrowed to the date-hours the
-    source holds: a semi-join with those pairs, whose number is bounded by
-    the hours the source spans, is broadcast, and Spark prunes the target
-    scan to the matching partition folders.  Untimed records are matched
+    dates and hours, so the target is first narrowed to the date-hours that the
+    source holds, by a semi-join with those pairs; where they are few enough to be
+    broadcast, Spark prunes the target scan to the matching partition folders.  Untimed records are matched
     against the NULL partition alone.
     """
     spark = source.sparkSession
@@ -231,7 +243,7 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     # a lost block is recomputed from the source.
     incoming = (
         source.select(*ACCESS_LOG_COLUMNS)
-        .withColumn("_identity", _identity_hash(source))
+        .withColumn("_identity", row_digest(RAW_FIELDS))
         .dropDuplicates(["_identity"])
         .persist()
     )
@@ -242,12 +254,12 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     if existing is not None:
         timed = F.col("requestdate").isNotNull() & F.col("requesthour").isNotNull()
         hours = incoming.where(timed).select(*PARTITION_COLUMNS).distinct()
-        have = existing.join(F.broadcast(hours), PARTITION_COLUMNS, "left_semi").select(
-            *PARTITION_COLUMNS, _identity_hash(existing).alias("_identity")
+        have = existing.join(hours, PARTITION_COLUMNS, "left_semi").select(
+            *PARTITION_COLUMNS, row_digest(RAW_FIELDS).alias("_identity")
         )
         keys = [*PARTITION_COLUMNS, "_identity"]
         new_timed = incoming.where(timed).join(have, keys, "left_anti")
-        untimed = existing.where(~timed).select(_identity_hash(existing).alias("_identity"))
+        untimed = existing.where(~timed).select(row_digest(RAW_FIELDS).alias("_identity"))
         new_untimed = incoming.where(~timed).join(untimed, "_identity", "left_anti")
         additions = new_timed.unionByName(new_untimed)
     else:

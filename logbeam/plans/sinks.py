@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,19 @@ def _ordered(logs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return logs.select(*data, *extra, *PARTITION_COLUMNS)
 
 
+def refuse_stream_output(spark: SparkSession, path: str) -> None:
+    """Fail if a stream writes the dataset at ``path``.
+
+    Readers of such a dataset follow the stream's own list of files: they would
+    miss files that a batch job adds, and fail on files that it replaces.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_spark_metadata")
+    except AnalysisException:
+        return
+    raise ValueError(f"{path} is written by a stream; batch jobs can't write to it")
+
+
 def overwrite_partitions(
     logs: DataFrame,
     path: str,
@@ -36,6 +50,7 @@ def overwrite_partitions(
     partitions of the dataset stay as they are.  Rows without a time go to
     the NULL partition.  Files hold at most ``max_records`` rows.
     """
+    refuse_stream_output(logs.sparkSession, path)
     (
         _ordered(logs, extra)
         .hint("rebalance", *PARTITION_COLUMNS)
@@ -54,6 +69,7 @@ def append_partitions(
     extra: Sequence[str] = (),
 ) -> None:
     """Add rows to a date- and hour-partitioned dataset at ``path``."""
+    refuse_stream_output(logs.sparkSession, path)
     (
         _ordered(logs, extra)
         .hint("rebalance", *PARTITION_COLUMNS)

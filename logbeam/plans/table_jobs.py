@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logbeam.operators import audit, filters, keys, quality, reports, traffic, tree
 from logbeam.operators.parse import parse_access_logs
 from logbeam.plans import sinks
-from logbeam.schema import ACCESS_LOG_COLUMNS
+from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS
 from logbeam.session import new_work_dir, use_utc
 from logbeam.sources.tables import load_table, table_path
 
@@ -151,7 +151,9 @@ def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_reque
     use_utc(spark)
     location = table_path(tables_dir, "access_logs")
     table = f"access_logs_at_{hashlib.sha1(location.encode()).hexdigest()[:12]}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+    file = spark.read.parquet(location).select("_metadata.file_path").first()
+    parts = [c for c in PARTITION_COLUMNS if file and f"/{c}=" in file[0]]
+    sinks.register_from_parquet(spark, table, location, partition_by=parts)
     return sinks.publish_view(spark, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table=table))
 
 

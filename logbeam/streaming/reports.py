@@ -112,15 +112,18 @@ def current_partials(spark: SparkSession, path: str, combine: Combine) -> DataFr
 
 
 def rollup(spark: SparkSession, path: str, combine: Combine) -> int | None:
-    """Fold every partial written so far into one snapshot; return its batch id.
+    """Fold the partials of all finished batches into one snapshot; return its batch id.
 
-    The snapshot covers exactly the batches up to the newest one seen when
-    it starts, even if the stream writes more meanwhile.  Running it again
+    A batch starts only after the one before is committed, so all batches but
+    the newest are whole.  The newest may still be in writing and waits for the
+    next call.  Running it again
     with no new batches writes nothing; a snapshot is written once under a
     new ``upto=<batch id>`` folder and never replaced.
     """
-    newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    if newest is None or newest == _newest_rollup(spark, path):
+    newest = spark.read.parquet(path).agg(F.max("batch_id") - 1).first()[0]
+    if newest is None or newest < 0:
+        return None
+    if newest == _newest_rollup(spark, path):
         return newest
     rows = _partial_rows(spark, path, combine, upto=newest)
     combine.apply(rows).write.mode("errorifexists").parquet(f"{_rollup_dir(path)}/upto={newest}")

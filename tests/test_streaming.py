@@ -84,13 +84,14 @@ def test_rollup_snapshots_keep_totals(spark, sf001, tmp_path):
     sink(halves[0], 0)
     sink(halves[1], 1)
     before = rows(reports.status_minute_counts(spark, path))
-    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 1
-    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 1
+    # the newest batch may still be in writing
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 0
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 0
     assert rows(reports.status_minute_counts(spark, path)) == before
     sink(logs, 2)
     after = reports.status_minute_counts(spark, path)
     assert after.agg(F.sum("requests")).first()[0] == 2 * logs.where(F.col("requesttimestamp").isNotNull()).count()
-    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 2
+    assert reports.rollup(spark, path, reports.STATUS_MINUTE) == 1
     assert rows(reports.status_minute_counts(spark, path)) == rows(after)
 
 
@@ -109,3 +110,17 @@ def test_prefix_counts_from_delivered_text(spark, sf001, tmp_path):
         .agg(F.count(F.lit(1)).alias("request_count"), F.avg("turnaroundtime").alias("avg_turnaroundtime"))
     )
     assert rows(got.select(*want.columns)) == rows(want)
+
+
+def test_rollup_during_a_batch_loses_nothing(spark, sf001, tmp_path):
+    """Half of batch 1 is visible when the rollup runs; the other half follows."""
+    logs = spark.read.parquet(f"{sf001}/access_logs.parquet")
+    path = str(tmp_path / "partials")
+    parts = logs.randomSplit([0.4, 0.3, 0.3], seed=4)
+    sink = reports._partials_sink(path, reports.status_minute_partial)
+    sink(parts[0], 0)
+    sink(parts[1], 1)
+    reports.rollup(spark, path, reports.STATUS_MINUTE)
+    reports.status_minute_partial(parts[2]).write.mode("append").parquet(f"{path}/batch_id=1")
+    total = reports.status_minute_counts(spark, path).agg(F.sum("requests")).first()[0]
+    assert total == logs.where(F.col("requesttimestamp").isNotNull()).count()

@@ -10,29 +10,30 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from struct import pack
+from struct import pack, unpack
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A worker remembers at least so many of the latest words, and at most twice as many.
-REMEMBERED = 100_000
+#: A worker remembers at least so many of the latest words and runs of text, and at most twice as many.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_RUNS = 100_000
 
 
 class Memory(dict):
     """Results of a function of one string; the oldest are forgotten."""
 
-    def __init__(self, compute):
+    def __init__(self, compute, size: int):
         super().__init__()
-        self.compute, self.older = compute, {}
+        self.compute, self.size, self.older = compute, size, {}
 
     def __missing__(self, key: str):
         value = self.older[key] if key in self.older else self.compute(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
         self[key] = value
@@ -67,8 +68,8 @@ class WordTokenizer:
         self.word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.letters = byte_letters()
-        self.runs = Memory(self._encode_run)
-        self.words = Memory(self.merge)
+        self.runs = Memory(self._encode_run, REMEMBERED_RUNS)
+        self.words = Memory(self._encode_word, REMEMBERED_WORDS)
 
     def normalize(self, text: str) -> str:
         if text.isascii():
@@ -102,25 +103,26 @@ class WordTokenizer:
                 heapq.heappush(queue, rank * size + h)
         return [s for s in symbol if s >= 0]
 
-    def _pieces(self, ids: list[int]) -> tuple[bytes, str]:
-        return pack(f"<{len(ids)}I", *ids), self.decode(ids)
+    def _encode_word(self, word: str) -> bytes:
+        ids = self.merge(word)
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _pieces(self, packed: bytes) -> tuple[bytes, str]:
+        return packed, self.decode(unpack(f"<{len(packed) // 4}I", packed))
 
     def _encode_run(self, run: str) -> tuple[bytes, str]:
         """Encode a stretch of text without ordinary spaces, which no word crosses."""
-        ids: list[int] = []
-        for word in self.word.findall(self.normalize(run)):
-            ids += self.words[word]
-        return self._pieces(ids)
+        return self._pieces(b"".join([self.words[word] for word in self.word.findall(self.normalize(run))]))
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as little-endian 32-bit integers, and the text they decode to."""
         if "<|" in text and len(parts := self.cut.split(text)) > 1:
-            found = [self._pieces([self.special[p]]) if p in self.special else self.encode(p) for p in parts]
+            found = [self._pieces(pack("<I", self.special[p])) if p in self.special else self.encode(p) for p in parts]
         else:
             found = list(map(self.runs.__getitem__, text.replace("\n", " ").split(" ")))
         return b"".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found if decoded])
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """Vocabulary strings joined by a space, as the file names no decoder."""
         return " ".join([self.strings[i] for i in ids])
 

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logbeam.session import ensure_checkpoint_dir
+
 #: Splits text into the pieces that the public 50k byte-level vocabulary was built on.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths are summed in blocks of this many, so that no task sums over all of them.
@@ -50,13 +52,14 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     of documents that fit, so the least n_tokens with share_within >= q is the
     q-quantile.  An empty table gives an empty result.
     """
+    ensure_checkpoint_dir(lengths.sparkSession)
     counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
     counts = counts.select(
         F.floor(F.col("n_tokens") / BLOCK).alias("block"),
         "n_tokens",
         "documents",
         (F.col("n_tokens") * F.col("documents")).alias("tokens"),
-    )
+    ).checkpoint()  # read twice below; texts are encoded once
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy()
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))

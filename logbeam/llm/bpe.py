@@ -11,7 +11,6 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from struct import pack, unpack
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A worker remembers at least so many of the latest words and runs of text, and at most twice as many.
+#: A task remembers at least so many of the latest words and runs of text, and at most twice as many.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_RUNS = 100_000
 
@@ -127,12 +126,6 @@ class WordTokenizer:
         return " ".join([self.strings[i] for i in ids])
 
 
-@lru_cache(maxsize=1)
-def tokenizer_for(definition: str) -> WordTokenizer:
-    """The worker's tokenizer, which keeps what it remembers from task to task."""
-    return WordTokenizer(definition)
-
-
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode the result.
 
@@ -146,7 +139,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long, ids binary, decoded string"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_for(definition.value)
+        tokenizer = WordTokenizer(definition.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logbeam.llm.words import bound_batches
+
 #: A task remembers at least so many of the latest words and runs of text, and at most twice as many.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_RUNS = 100_000
@@ -133,6 +135,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     and `decoded`.  A null text counts as empty and has no ids.  Repeated rows
     and null ids pass through as they are; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

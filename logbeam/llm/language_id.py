@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logbeam.llm.words import bound_batches
+
 #: Runs of each length are hashed into this many slots.
 SLOTS = 1 << 13
 LENGTHS = 4
@@ -78,6 +80,7 @@ def train_language_model(
     Tasks turn whole texts into presence vectors, of a kilobyte or four each; only these reach
     the driver.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
@@ -110,6 +113,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     if model is None:
         return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.repeats import batches_of_words
-from logbeam.llm.words import full_windows, mix, text_key, window_hashes, words_of
+from logbeam.llm.repeats import WORDS_AT_ONCE, batches_of_words
+from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, words_of
 from logbeam.session import ensure_checkpoint_dir, new_work_dir
 
 BANDS = 28
@@ -226,6 +226,7 @@ def group_near_duplicates(
     table gives an empty result.  Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession, 8 * WORDS_AT_ONCE)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     worded = rows.where(has_words)

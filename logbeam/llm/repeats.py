@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.words import full_windows, mix, text_key, window_hashes, word_hashes
+from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, word_hashes
 
 #: A bucket holds about so many runs; tasks take so many words at a time.
 RUNS_PER_BUCKET = 1 << 21
@@ -101,7 +101,7 @@ def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
                 out.append((
                     number, low[~again].tobytes(), low[again].tobytes(), runs[own].astype(np.uint32).tobytes(),
                     keys[owner[own]].tobytes(), offset[own].astype(np.int32).tobytes(),
-                ))
+                ))
             types = [pa.int32()] + [pa.binary()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
 
@@ -157,7 +157,7 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int)
                 out.append((
                     number, runs[own].tobytes(), text.astype(np.int32).tobytes(), start[own].astype(np.int32).tobytes(),
                     keys[texts].tobytes(), (copies[texts] > 1).tobytes(),
-                ))
+                ))
             types = [pa.int32()] + [pa.binary()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
 
@@ -212,6 +212,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     A null text counts as empty.  Texts shorter than a window stay whole.
     Repeated rows are copies of each other.  An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession, 8 * WORDS_AT_ONCE)
     added = ("n_words", "n_removed", "kept_text")
     columns = [c for c in docs.columns if c.lower() not in added or c == text_col]
     block = (window + 1) // 2

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logbeam.llm.words import bound_batches
 from logbeam.session import ensure_checkpoint_dir
 
 #: Splits text into the pieces that the public 50k byte-level vocabulary was built on.
@@ -31,6 +32,7 @@ def rank_encoder(lines: bytes):
 
 def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """One row of `n_tokens` per document; 0 for a null or empty text."""
+    bound_batches(docs.sparkSession)
     with open(ranks_path, "rb") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -8,11 +8,19 @@ are combined with numpy inside tasks.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+#: Texts go to Python in batches of about this size, or of one text if it is longer.
+BATCH_BYTES = 2 << 20
+
+
+def bound_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
+    """Limit batches of the session's next jobs by size, so that memory doesn't grow with the length of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
 
 def words_of(text: Column) -> Column:
     """Array of the words of a text, in order; empty for a null, empty or blank text."""

@@ -283,17 +283,64 @@ def _ts(value) -> dt.datetime:
 
 
 def throttled_prefix_seconds(logs: DataFrame) -> DataFrame:
-    """Prefix-seconds with at least one throttled request (503 or SlowDown), with their traffic."""
+    """Prefix-seconds with at least one throttled request (503 or SlowDown), with their traffic.
+
+    The throttled prefix-seconds are found first, so only their requests are grouped.
+    """
     throttled = (F.col("httpstatus") == "503") | (F.col("errorcode") == "SlowDown")
+    timed = logs.where(F.col("requesttimestamp").isNotNull()).select(
+        K.prefix(F.col("key")).alias("prefix"), "requesttimestamp", "operation", "httpstatus", "errorcode"
+    )
+    slow = timed.where(throttled).select(F.col("prefix").alias("at"), F.col("requesttimestamp").alias("second")).distinct()
+    same = F.col("prefix").eqNullSafe(F.col("at")) & (F.col("requesttimestamp") == F.col("second"))
     return (
-        logs.where(F.col("requesttimestamp").isNotNull())
-        .groupBy(K.prefix(F.col("key")).alias("prefix"), "requesttimestamp")
+        timed.join(slow, same, "left_semi")
+        .groupBy("prefix", "requesttimestamp")
         .agg(
             F.count_if(throttled).alias("throttled"),
             F.count(F.lit(1)).alias("requests"),
             F.count_distinct("operation").alias("operations"),
         )
-        .where(F.col("throttled") > 0)
+    )
+
+
+WRITES = ("REST.PUT.OBJECT", "REST.COPY.OBJECT", "REST.POST.UPLOAD")
+REMOVALS = ("REST.DELETE.OBJECT", "REST.POST.MULTI_OBJECT_DELETE", "BATCH.DELETE.OBJECT")
+
+
+def live_object_inventory(logs: DataFrame) -> DataFrame:
+    """Objects that still exist by the log, with their size and last write and read.
+
+    An object exists if a successful write, read or HEAD request is later than
+    its last removal or expiry.  Its size is the latest one logged since then.
+    Every figure is a maximum, so one partial aggregate per object suffices.
+    """
+    ts, operation = F.col("requesttimestamp"), F.col("operation")
+    done = F.col("httpstatus").rlike(r"\A2[0-9]{2}\z")
+    write, read = done & operation.isin(*WRITES), done & (operation == "REST.GET.OBJECT")
+    seen = write | read | (done & (operation == "REST.HEAD.OBJECT"))
+    gone = (done & operation.isin(*REMOVALS)) | (operation == "S3.EXPIRE.OBJECT")
+    latest = (
+        logs.where(ts.isNotNull() & ~F.col("key").isin("-", ""))
+        .groupBy("bucket", "key")
+        .agg(
+            F.max(F.when(gone, ts)).alias("removed"),
+            F.max(F.when(seen, ts)).alias("sighted"),
+            F.max(F.when(seen & F.col("objectsize").isNotNull(), F.struct(ts.alias("at"), "objectsize"))).alias("sized"),
+            F.max(F.when(write, ts)).alias("written"),
+            F.max(F.when(read, ts)).alias("fetched"),
+        )
+    )
+
+    def since_removal(at: str):
+        return F.col("removed").isNull() | (F.col(at) > F.col("removed"))
+
+    return latest.where(F.col("sighted").isNotNull() & since_removal("sighted")).select(
+        "bucket",
+        "key",
+        F.when(since_removal("sized.at"), F.col("sized.objectsize")).alias("size_bytes"),
+        F.when(since_removal("written"), F.col("written")).alias("last_written"),
+        F.when(since_removal("fetched"), F.col("fetched")).alias("last_read"),
     )
 
 

@@ -95,6 +95,19 @@ GROUP BY requestdate, requesthour,
          operation, minute(requesttimestamp), second(requesttimestamp)
 """
 
+# The same with the dates merged.
+MERGED_DAYS_RATE_VIEW_SQL = """
+SELECT requesthour,
+       substr(key, 1, length(key) - length(substring_index(key, '/', -1))) AS prefix,
+       operation,
+       minute(requesttimestamp) AS requestminute,
+       second(requesttimestamp) AS requestsecond,
+       count(1) AS num_simultaneous_requests,
+       avg(bytessent) AS avg_bytessent
+FROM {table}
+GROUP BY ALL
+"""
+
 
 def hot_prefixes(rates: DataFrame, threshold: int = 5500) -> DataFrame:
     """Prefix-seconds whose request count is strictly above ``threshold``.

@@ -90,14 +90,27 @@ def files_per_parent(rels: DataFrame) -> DataFrame:
     )
 
 
-def tree_files(edges: DataFrame) -> DataFrame:
-    """The leaf edge of every key: key, parent, object and file (object equals file)."""
-    return edges.where(F.col("level") == F.col("depth")).select("key", "parent", "object", "file")
+def tree_files(df: DataFrame) -> DataFrame:
+    """The leaf edge of every distinct key: key, parent, object and file (object equals file).
 
+    Leaf and parent are read off the key itself, so no other edge is built.
+    """
+    parts = K.segments(F.col("key"))
+    return (
+        distinct_keys(df)
+        .where(F.col("key").isNotNull())
+        .select(
+            "key",
+            F.get(parts, F.size(parts) - 2).alias("parent"),
+            K.leaf(F.col("key")).alias("object"),
+            K.leaf(F.col("key")).alias("file"),
+        )
+    )
 
-def partitioned_files(edges: DataFrame) -> DataFrame:
+
+def partitioned_files(df: DataFrame) -> DataFrame:
     """Leaf edges whose parent is a ``name=value`` folder with a literal '='."""
-    return tree_files(edges).where(F.col("parent").contains("="))
+    return tree_files(df).where(F.col("parent").contains("="))
 
 
 def tree_folders(edges: DataFrame) -> DataFrame:
@@ -168,36 +181,31 @@ def folder_catalog(logs: DataFrame) -> DataFrame:
     Each node is the first ``level`` segments of a key joined by '/'.  Per
     node: its name, level, type, parent path, the number of distinct keys
     below it (itself included) and the number of requests for those keys.
-    Requests are counted per key first, so the per-node roll-up shuffles
-    one row per (key, level), not one per request.
+    Requests are counted per key first, and only the path is shuffled: it
+    implies the node's name, level and parent.
     """
     per_key = logs.groupBy("key").agg(F.count(F.lit(1)).alias("key_requests"))
     parts = K.segments(F.col("key"))
-    nodes = per_key.where(F.col("key").isNotNull()).select(
-        "key",
-        "key_requests",
-        F.posexplode(parts).alias("pos", "name"),
-        parts.alias("parts"),
-    )
-    level = F.col("pos") + 1
-    path = F.array_join(F.slice("parts", 1, level), "/")
-    parent_path = F.when(level > 1, F.array_join(F.slice("parts", 1, F.col("pos")), "/"))
+    paths = F.transform(parts, lambda _, i: F.array_join(F.slice(parts, 1, i + 1), "/"))
+    path = F.col("path")
+    above = K.prefix(path)
     return (
-        nodes.select(
-            path.alias("path"),
-            "name",
-            level.cast("int").alias("level"),
-            parent_path.alias("parent_path"),
-            "key",
-            "key_requests",
-        )
-        .groupBy("path", "name", "level", "parent_path")
+        per_key.where(F.col("key").isNotNull())
+        .select(F.explode(paths).alias("path"), "key_requests")
+        .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("keys_below"),
             F.sum("key_requests").alias("requests"),
         )
-        .withColumn("node_type", K.node_type(F.col("name")))
-        .select("path", "name", "level", "node_type", "parent_path", "keys_below", "requests")
+        .select(
+            "path",
+            K.leaf(path).alias("name"),
+            K.depth(path).cast("int").alias("level"),
+            K.node_type(K.leaf(path)).alias("node_type"),
+            F.when(above != "", F.substr(path, F.lit(1), F.length(above) - 1)).alias("parent_path"),
+            "keys_below",
+            "requests",
+        )
     )
 
 

@@ -141,12 +141,12 @@ def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_seco
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
-def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_request_rate") -> DataFrame:
-    """Per-second request rate per prefix, published as a reusable catalog view.
+def _view_of_logs(spark: SparkSession, tables_dir: str, view: str, sql: str) -> DataFrame:
+    """Publish a report's SQL as a view over the log files.
 
-    The log files are registered as an external table (no data is copied;
-    one table per location, named from a digest of it) and the view stores
-    the report's SQL over it, so it always reflects the files' contents.
+    The files are registered as an external table (no data is copied; one
+    table per location, named from a digest of it), so the view always
+    reflects their contents.
     """
     use_utc(spark)
     location = table_path(tables_dir, "access_logs")
@@ -154,7 +154,19 @@ def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_reque
     file = spark.read.parquet(location).select("_metadata.file_path").first()
     parts = [c for c in PARTITION_COLUMNS if file and f"/{c}=" in file[0]]
     sinks.register_from_parquet(spark, table, location, partition_by=parts)
-    return sinks.publish_view(spark, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL.format(table=table))
+    return sinks.publish_view(spark, view, sql.format(table=table))
+
+
+def prefix_request_rate(spark: SparkSession, tables_dir: str, view="prefix_request_rate") -> DataFrame:
+    """Per-second request rate per prefix, published as a reusable catalog view."""
+    return _view_of_logs(spark, tables_dir, view, traffic.PREFIX_REQUEST_RATE_VIEW_SQL)
+
+
+def prefix_request_rate_merged_days(
+    spark: SparkSession, tables_dir: str, view="prefix_request_rate_merged_days"
+) -> DataFrame:
+    """The rate view with the same clock second of different days merged."""
+    return _view_of_logs(spark, tables_dir, view, traffic.MERGED_DAYS_RATE_VIEW_SQL)
 
 
 def hot_prefixes(spark: SparkSession, tables_dir: str, threshold=5500) -> DataFrame:
@@ -174,6 +186,14 @@ def http_status_counts(spark: SparkSession, tables_dir: str, table="http_status_
     return saved.select(*HTTP_STATUS_COLUMNS)
 
 
+def http_status_counts_hourly(spark: SparkSession, tables_dir: str, table="http_status_counts_hourly") -> DataFrame:
+    """Status counts per UTC hour, saved as a table partitioned by request date."""
+    report = traffic.http_status_counts(_logs(spark, tables_dir), "hour")
+    report = report.withColumnRenamed("requesttimestamp", "hour_start")
+    saved = sinks.materialize(report, table, path=new_work_dir(spark, table), partition_by=["requestdate"])
+    return saved.select("requestdate", "hour_start", "useragent", "httpstatus", "event_count")
+
+
 def local_hour_traffic(spark: SparkSession, tables_dir: str, date="2026-10-30", tz="Australia/Brisbane") -> DataFrame:
     """One UTC date's requests by local date and hour."""
     return traffic.local_hour_traffic(_logs(spark, tables_dir), date, tz)
@@ -195,6 +215,12 @@ def key_lifetimes(spark: SparkSession, tables_dir: str, table="key_lifetimes") -
     return sinks.materialize(report, table, path=new_work_dir(spark, table))
 
 
+def key_lifetimes_by_text(spark: SparkSession, tables_dir: str, table="key_lifetimes_by_text") -> DataFrame:
+    """First and last request per key by raw time text, saved as a catalog table."""
+    report = traffic.key_lifetimes(_logs(spark, tables_dir), by="requestdatetime")
+    return sinks.materialize(report, table, path=new_work_dir(spark, table))
+
+
 def zone_operation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and latency statistics of object reads and writes per zone."""
     return traffic.zone_operation_stats(_logs(spark, tables_dir))
@@ -258,6 +284,12 @@ def throttled_prefix_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.throttled_prefix_seconds(_logs(spark, tables_dir))
 
 
+def live_object_inventory(spark: SparkSession, tables_dir: str, table="live_object_inventory") -> DataFrame:
+    """Objects that still exist, with size, last write and last read, saved as a catalog table."""
+    report = reports.live_object_inventory(_logs(spark, tables_dir))
+    return sinks.materialize(report, table, path=new_work_dir(spark, table))
+
+
 def error_rate_by_prefix_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client (4xx) and server (5xx) error counts and share per prefix, date and hour."""
     return reports.error_rate_by_prefix_hour(_logs(spark, tables_dir))
@@ -376,12 +408,12 @@ def files_per_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaf edge of every key: key, parent, object and file (object equals file)."""
-    return tree.tree_files(_edges(spark, tables_dir))
+    return tree.tree_files(_logs(spark, tables_dir))
 
 
 def partitioned_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf edges whose parent is a ``name=value`` folder with a literal '='."""
-    return tree.partitioned_files(_edges(spark, tables_dir))
+    return tree.partitioned_files(_logs(spark, tables_dir))
 
 
 def tree_folders(spark: SparkSession, tables_dir: str) -> DataFrame:

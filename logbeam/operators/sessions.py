@@ -45,8 +45,11 @@ def sessions_from_folds(folds: DataFrame, gap: dt.timedelta = dt.timedelta(minut
     """Sessions from (possibly repeated) minute folds of :func:`fold_minutes`.
 
     Folds of the same (remoteip, minute, key) are combined first, so
-    partial folds written by successive stream batches add up.
+    partial folds written by successive stream batches add up.  Requests
+    within a minute can't be told apart any more, so ``gap`` is a minute or more.
     """
+    if gap < dt.timedelta(minutes=1):
+        raise ValueError(f"the gap between sessions must be at least a minute, not {gap}")
     combined = folds.groupBy("remoteip", "minute", "key").agg(
         F.sum("requests").alias("requests"),
         F.sum("bytes_sent").alias("bytes_sent"),

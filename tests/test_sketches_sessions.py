@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from builders import log_rows
 from logbeam.operators import reports, sessions, sketches
@@ -130,3 +131,29 @@ def test_anomaly_window_defaults_to_the_data(spark):
     got = {(r.hour_start, r.requests) for r in reports.traffic_anomalies(log_rows(spark, rows)).collect()}
     assert got == {(start + dt.timedelta(hours=9), 0)}
     assert reports.traffic_anomalies(log_rows(spark, [{}])).count() == 0
+
+
+def test_sessions_refuse_gaps_under_a_minute(spark):
+    with pytest.raises(ValueError, match="at least a minute"):
+        sessions.client_sessions(log_rows(spark, [{"remoteip": "10.0.0.1"}]), dt.timedelta(seconds=10))
+
+
+def test_live_objects_are_those_seen_after_their_last_removal(spark):
+    first = dt.datetime(2026, 11, 1, 12, tzinfo=dt.timezone.utc)
+
+    def row(key, second, operation, size=None, status="200"):
+        time = first + dt.timedelta(seconds=second)
+        return {"bucket": "b", "key": key, "requesttimestamp": time, "operation": operation, "objectsize": size, "httpstatus": status}
+
+    rows = [
+        row("kept", 0, "REST.PUT.OBJECT", 5), row("kept", 9, "REST.GET.OBJECT"), row("kept", 9, "REST.DELETE.OBJECT", status="403"),
+        row("gone", 0, "REST.PUT.OBJECT", 5), row("gone", 0, "REST.DELETE.OBJECT", status="204"),
+        row("expired", 0, "REST.PUT.OBJECT", 5), row("expired", 1, "S3.EXPIRE.OBJECT", status="-"),
+        row("again", 0, "REST.PUT.OBJECT", 5), row("again", 1, "REST.DELETE.OBJECT", status="204"), row("again", 2, "REST.HEAD.OBJECT"),
+        row("-", 0, "REST.PUT.OBJECT", 5),
+    ]
+    found = reports.live_object_inventory(log_rows(spark, rows * 2)).collect()
+    assert {r.key: (r.size_bytes, r.last_written is None, r.last_read is None) for r in found} == {
+        "kept": (5, False, False),
+        "again": (None, True, True),
+    }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from struct import pack, unpack
 
 import pyarrow as pa
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from logbeam.llm.words import bound_batches
 
-#: A task remembers at least so many of the latest words and runs of text, and at most twice as many.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_RUNS = 100_000
+#: A task remembers at least so many of the latest words, and at most twice as many.
+REMEMBERED_WORDS = 150_000
 
 
 class Memory(dict):
@@ -68,8 +67,9 @@ class WordTokenizer:
         self.merged = [self.ids[left + right] for left, right in model["merges"]]
         self.word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = byte_letters()
-        self.runs = Memory(self._encode_run, REMEMBERED_RUNS)
+        letters = byte_letters()
+        self.inner = [self.ids.get(letter) for letter in letters]
+        self.final = [self.ids.get(letter + self.suffix) for letter in letters]
         self.words = Memory(self._encode_word, REMEMBERED_WORDS)
 
     def normalize(self, text: str) -> str:
@@ -80,52 +80,51 @@ class WordTokenizer:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word."""
-        letters = [self.letters[b] for b in word.encode("utf-8", "replace")]
-        letters[-1] += self.suffix
-        symbol = [self.ids[s] for s in letters if s in self.ids]
+        letters = word.encode("utf-8", "replace")
+        symbol = [self.inner[b] for b in letters[:-1]] + [self.final[letters[-1]]]
+        if None in symbol:
+            symbol = [s for s in symbol if s is not None]
         size, rank_of, merged = len(symbol), self.ranks.get, self.merged
         # a queue entry is rank * size + position: lowest rank first, then leftmost
-        pairs = map(rank_of, zip(symbol, symbol[1:]))
-        queue = [rank * size + i for i, rank in enumerate(pairs) if rank is not None]
+        pairs = enumerate(map(rank_of, zip(symbol, symbol[1:])))
+        entry = [None if rank is None else rank * size + i for i, rank in pairs] + [None]
+        queue = [e for e in entry if e is not None]
         heapq.heapify(queue)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         while queue:
-            rank, i = divmod(heapq.heappop(queue), size)
-            j = after[i]
-            if j == size or rank_of((symbol[i], symbol[j])) != rank:
+            first = heapq.heappop(queue)
+            rank, i = divmod(first, size)
+            if entry[i] != first:  # one of its symbols has changed since
                 continue
-            symbol[i], symbol[j] = merged[rank], -1
+            j = after[i]
+            symbol[i], symbol[j] = merged[rank], None
+            entry[i] = entry[j] = None
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
                 if (rank := rank_of((symbol[i], symbol[k]))) is not None:
-                    heapq.heappush(queue, rank * size + i)
-            if (h := before[i]) >= 0 and (rank := rank_of((symbol[h], symbol[i]))) is not None:
-                heapq.heappush(queue, rank * size + h)
-        return [s for s in symbol if s >= 0]
+                    entry[i] = rank * size + i
+                    heapq.heappush(queue, entry[i])
+            if (h := before[i]) >= 0:
+                entry[h] = None
+                if (rank := rank_of((symbol[h], symbol[i]))) is not None:
+                    entry[h] = rank * size + h
+                    heapq.heappush(queue, entry[h])
+        return [s for s in symbol if s is not None]
 
     def _encode_word(self, word: str) -> bytes:
         ids = self.merge(word)
         return pack(f"<{len(ids)}I", *ids)
 
-    def _pieces(self, packed: bytes) -> tuple[bytes, str]:
-        return packed, self.decode(unpack(f"<{len(packed) // 4}I", packed))
-
-    def _encode_run(self, run: str) -> tuple[bytes, str]:
-        """Encode a stretch of text without ordinary spaces, which no word crosses."""
-        return self._pieces(b"".join([self.words[word] for word in self.word.findall(self.normalize(run))]))
-
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids of a text as little-endian 32-bit integers, and the text they decode to."""
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers."""
         if "<|" in text and len(parts := self.cut.split(text)) > 1:
-            found = [self._pieces(pack("<I", self.special[p])) if p in self.special else self.encode(p) for p in parts]
-        else:
-            found = list(map(self.runs.__getitem__, text.replace("\n", " ").split(" ")))
-        return b"".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found if decoded])
+            return b"".join([pack("<I", self.special[p]) if p in self.special else self.encode(p) for p in parts])
+        return b"".join(map(self.words.__getitem__, self.word.findall(self.normalize(text))))
 
-    def decode(self, ids: Sequence[int]) -> str:
+    def decode(self, ids: bytes) -> str:
         """Vocabulary strings joined by a space, as the file names no decoder."""
-        return " ".join([self.strings[i] for i in ids])
+        return " ".join(map(self.strings.__getitem__, unpack(f"<{len(ids) // 4}I", ids)))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,10 +145,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                pairs = [tokenizer.encode(text) for text in part.column(1).to_pylist()]
-                ids = pa.array([p[0] for p in pairs], pa.binary())
-                counts = pa.array([len(p[0]) // 4 for p in pairs], pa.int64())
-                decoded = pa.array([p[1] for p in pairs], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), counts, ids, decoded], [id_col, "n_tokens", "ids", "decoded"])
+                encoded = [tokenizer.encode(text) for text in part.column(1).to_pylist()]
+                counts = pa.array([len(ids) // 4 for ids in encoded], pa.int64())
+                decoded = pa.array(map(tokenizer.decode, encoded), pa.string())
+                columns = [part.column(0), counts, pa.array(encoded, pa.binary()), decoded]
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "n_tokens", "ids", "decoded"])
 
     return rows.mapInArrow(encode, schema)

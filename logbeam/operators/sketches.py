@@ -4,10 +4,10 @@
 bucket's requests with the Misra-Gries frequent-items summary.  A summary
 of ``k`` counters undercounts any key by at most ``n / (k + 1)`` and never
 overcounts, and two summaries merge into one with the same guarantee
-(Agarwal et al., "Mergeable Summaries", 2012).  Each Spark partition builds
-one summary per bucket from Arrow batches; summaries are then merged in
-two shuffle rounds, first within salted sub-groups and then per bucket, so
-a bucket holding a third of all rows is merged from bounded pieces.
+(Agarwal et al., "Mergeable Summaries", 2012).  Each Spark partition folds its
+Arrow batches into one summary per bucket; summaries are folded the same way
+after two shuffles, first within salted parts of a bucket and then per bucket.
+A task holds one batch and its summaries, however many arrive.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ship this module's code with the Python tasks, so executors need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY_SCHEMA = "bucket string, key string, est long"
+#: Counters have a key and its count; one more row per bucket has the number of rows counted.
+SUMMARY_SCHEMA = "bucket string, key string, est long, n long"
 
 
 def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -32,33 +33,28 @@ def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
 
     Counters are summed per (bucket, key); where a bucket has more than
     ``k``, the (k+1)-th largest count is subtracted from all its counters
-    and those left at zero or below are dropped.
+    and those left at zero or below are dropped.  Row numbers are summed per bucket.
     """
-    if counts.empty:
-        return counts[["bucket", "key", "est"]]
+    totals = counts.groupby("bucket", dropna=False, as_index=False, sort=False)["n"].sum()
     merged = counts.groupby(["bucket", "key"], dropna=False, as_index=False, sort=False)["est"].sum()
     order = merged.groupby("bucket", dropna=False)["est"].rank(method="first", ascending=False)
     cut = merged.loc[order == k + 1, ["bucket", "est"]].rename(columns={"est": "cut"})
     merged = merged.merge(cut, on="bucket", how="left")
     merged["est"] = merged["est"] - merged["cut"].fillna(0).astype("int64")
-    return merged.loc[merged["est"] > 0, ["bucket", "key", "est"]]
+    kept = merged.loc[merged["est"] > 0, ["bucket", "key", "est"]].assign(n=0)
+    return pd.concat([kept, totals.assign(key=None, est=0)[["bucket", "key", "est", "n"]]], ignore_index=True)
 
 
-def _summarize_partition(k: int):
+def _fold(k: int):
+    """Fold the counters of a partition into one summary per bucket."""
+
     def run(batches):
-        summary = pd.DataFrame({"bucket": pd.Series(dtype=object), "key": pd.Series(dtype=object), "est": pd.Series(dtype="int64")})
+        summary = None
         for batch in batches:
-            counts = batch.groupby(["bucket", "key"], dropna=False, as_index=False, sort=False).size()
-            counts = counts.rename(columns={"size": "est"})
-            summary = _reduce(pd.concat([summary, counts], ignore_index=True), k)
-        yield summary
-
-    return run
-
-
-def _merge_group(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _reduce(pdf[["bucket", "key", "est"]], k)
+            if len(batch):
+                summary = _reduce(batch if summary is None else pd.concat([summary, batch], ignore_index=True), k)
+        if summary is not None:
+            yield summary
 
     return run
 
@@ -77,17 +73,14 @@ def frequent_keys_approx(
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(1 / error)
-    partial = (
-        logs.select("bucket", "key")
-        .mapInPandas(_summarize_partition(k), SUMMARY_SCHEMA)
-        .withColumn("_salt", F.spark_partition_id() % salt)
-    )
-    merged_once = partial.groupBy("bucket", "_salt").applyInPandas(_merge_group(k), SUMMARY_SCHEMA)
-    merged = merged_once.groupBy("bucket").applyInPandas(_merge_group(k), SUMMARY_SCHEMA)
-    totals = logs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    threshold = F.lit(support - error) * F.col("n")
+    one = F.lit(1).cast("long")
+    partial = logs.select("bucket", "key", one.alias("est"), one.alias("n")).mapInPandas(_fold(k), SUMMARY_SCHEMA)
+    salted = partial.repartition("bucket", F.spark_partition_id() % salt)
+    merged = salted.mapInPandas(_fold(k), SUMMARY_SCHEMA).repartition("bucket").mapInPandas(_fold(k), SUMMARY_SCHEMA)
+    # at most k + 1 rows per bucket are left
+    rows = F.max("n").over(Window.partitionBy("bucket"))
     return (
-        merged.join(totals, "bucket")
-        .where(F.col("est") >= threshold)
+        merged.withColumn("n", rows)
+        .where(F.col("est") >= F.lit(support - error) * F.col("n"))
         .select("bucket", "key", F.col("est").alias("est_requests"))
     )

@@ -24,6 +24,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from logbeam.plans.sinks import (
     append_to_table,
     overwrite_partitions,
 )
-from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS, RAW_FIELDS
+from logbeam.schema import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA, PARTITION_COLUMNS, RAW_FIELDS
 from logbeam.session import new_work_dir, use_utc
 from logbeam.sources.raw import as_date, day_folders, read_raw_logs, read_raw_range
 
@@ -268,6 +269,24 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     incoming.unpersist()
 
 
+def promote_stream_output(spark: SparkSession, streamed: str, target: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
+    """Add what a stream has committed at ``streamed`` to the log dataset at ``target``.
+
+    Batch jobs can't write to a stream's own output, but they can to ``target``.
+    Files of an unfinished batch are not read.  As in :func:`merge_new_records`,
+    each missing record is added once, so this can be repeated while the stream runs.
+    """
+    merge_new_records(spark.read.parquet(streamed), target, max_records)
+
+
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    """Paths of the dataset's files; none if it doesn't exist yet."""
+    try:
+        return {unquote(file) for file in spark.read.schema(ACCESS_LOG_SCHEMA).parquet(path).inputFiles()}
+    except AnalysisException:
+        return set()
+
+
 def load_and_verify(
     spark: SparkSession,
     root: str,
@@ -279,14 +298,19 @@ def load_and_verify(
 ) -> DataFrame:
     """Load ``[start, end)`` with :func:`repack_overwrite`, then check the loaded rows.
 
-    The completeness rules run over the rows this load produced (blank
-    rows from unmatched lines included).  The per-rule results, and the
+    The completeness rules run over the date-hours this load wrote (blank
+    rows from unmatched lines included), as stored.  The per-rule results, and the
     failed constraints with messages, are written next to the load under
     ``<target>/_quality/load=<stamp>`` and ``<target>/_quality_failures/
     load=<stamp>``, one new folder per load (folders starting with '_' are
     not read as table data).  Returns this load's per-rule results.
     """
+    before = _data_files(spark, target)
     rows = repack_overwrite(spark, root, target, start, end, max_records)
+    # the load replaced whole date-hours, so a folder with a new file holds nothing else
+    written = {file.rpartition("/")[0] for file in _data_files(spark, target) - before}
+    if written:
+        rows = spark.read.schema(ACCESS_LOG_SCHEMA).option("basePath", target).parquet(*sorted(written))
     results = verify(rows, rules)
     stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     where = f"{target.rstrip('/')}/_quality/load={stamp}"

@@ -8,6 +8,7 @@ merges small hours, so file sizes stay even at any volume.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -221,6 +222,24 @@ def materialize(
     return df.sparkSession.table(name)
 
 
+def materialize_date(df: DataFrame, name: str, path: str, date) -> DataFrame:
+    """Save one request date of a result in a catalog table partitioned by ``requestdate``.
+
+    ``df`` holds that date's rows.  They replace the date in the table, also
+    if there are none; other dates stay as they are.  A missing table is created at ``path``.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        return materialize(df, name, path, ["requestdate"])
+    day = dt.date.fromisoformat(str(date))
+    columns = [c for c in spark.table(name).columns if c != "requestdate"]
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {name} PARTITION (requestdate = DATE'{day}') SELECT * FROM {{rows}}",
+        rows=df.select(*columns),
+    )
+    return spark.table(name)
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Store a report query as a reusable catalog view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")

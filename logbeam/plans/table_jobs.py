@@ -132,12 +132,20 @@ PREFIX_SECOND_STATS_COLUMNS = [
 ]
 
 
-def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_second_stats") -> DataFrame:
-    """Flagship report, saved as a table partitioned by request date and read back."""
-    report = traffic.prefix_second_stats(_logs(spark, tables_dir))
-    saved = sinks.materialize(
-        report, table, path=new_work_dir(spark, table), partition_by=["requestdate"]
-    )
+def _saved_by_date(spark: SparkSession, tables_dir: str, report, table: str, date) -> DataFrame:
+    """Save a report as a table partitioned by request date: one date of it, or all."""
+    logs, path = _logs(spark, tables_dir), new_work_dir(spark, table)
+    if date is None:
+        return sinks.materialize(report(logs), table, path, ["requestdate"])
+    return sinks.materialize_date(report(filters.on_dates(logs, [date])), table, path, date)
+
+
+def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_second_stats", date=None) -> DataFrame:
+    """Requests and mean processing time per prefix and second, saved as a table by request date.
+
+    With ``date`` only that day's logs are read, and only that day of the table is replaced.
+    """
+    saved = _saved_by_date(spark, tables_dir, traffic.prefix_second_stats, table, date)
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
@@ -177,12 +185,9 @@ def hot_prefixes(spark: SparkSession, tables_dir: str, threshold=5500) -> DataFr
 HTTP_STATUS_COLUMNS = ["requestdate", "requesttimestamp", "useragent", "httpstatus", "event_count"]
 
 
-def http_status_counts(spark: SparkSession, tables_dir: str, table="http_status_counts") -> DataFrame:
-    """Per-second status counts, saved as a table partitioned by request date."""
-    report = traffic.http_status_counts(_logs(spark, tables_dir))
-    saved = sinks.materialize(
-        report, table, path=new_work_dir(spark, table), partition_by=["requestdate"]
-    )
+def http_status_counts(spark: SparkSession, tables_dir: str, table="http_status_counts", date=None) -> DataFrame:
+    """Per-second status counts, saved as a table by request date; ``date`` renews one day of it."""
+    saved = _saved_by_date(spark, tables_dir, traffic.http_status_counts, table, date)
     return saved.select(*HTTP_STATUS_COLUMNS)
 
 
@@ -450,11 +455,10 @@ def hierarchy_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_subset(spark: SparkSession, tables_dir: str, n=100_000) -> DataFrame:
-    """Write a trial copy of at most ``n`` rows twice to one place; return what is there."""
+    """Write a trial copy of at most ``n`` rows; return what is there."""
     logs = _logs(spark, tables_dir).select(*ACCESS_LOG_COLUMNS)
     dest = new_work_dir(spark, "subset")
     sinks.write_subset(logs, dest, n)
-    sinks.write_subset(logs, dest, n)
     return spark.read.parquet(dest).select(*ACCESS_LOG_COLUMNS)
 
 

@@ -8,7 +8,7 @@ import pytest
 from builders import log_rows
 from pyspark.sql import functions as F
 
-from logbeam.operators import models, reports, tree
+from logbeam.operators import models, reports, sketches, tree
 from logbeam.plans import ingest, sinks, table_jobs
 
 #: A complete line made up for these tests; the time and the request id vary.
@@ -104,3 +104,49 @@ def test_model_takes_any_number_of_categories(spark):
     ]
     report = models.turnaround_time_model(log_rows(spark, rows), "2026-11-04").first()
     assert report.rmse < report.baseline_rmse
+
+
+def test_one_day_of_a_saved_report_is_renewed_alone(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    path = f"{folder}/access_logs.parquet"
+    hours = [{"ts": "2026-11-02 10:00:00"}, {"ts": "2026-11-03 10:00:00"}]
+    sinks.append_partitions(log_rows(spark, hours), path)
+    jobs = {table_jobs.prefix_second_stats: "request_count", table_jobs.http_status_counts: "event_count"}
+    for job in jobs:
+        job(spark, folder, table=f"{job.__name__}_by_day")
+    sinks.append_partitions(log_rows(spark, hours), path)
+    for job, count in jobs.items():
+        renewed = job(spark, folder, table=f"{job.__name__}_by_day", date="2026-11-03")
+        assert {str(r.requestdate): r[count] for r in renewed.collect()} == {"2026-11-02": 1, "2026-11-03": 2}
+        assert job(spark, folder, table=f"{job.__name__}_by_day", date="2026-11-04").count() == 2
+
+
+def test_committed_stream_output_moves_into_the_log_table_once(spark, tmp_path):
+    landing, streamed, target = (str(tmp_path / name) for name in ("landing", "streamed", "target"))
+    rows = log_rows(spark, [{"ts": "2026-11-02 10:00:00", "key": "a"}, {"ts": "2026-11-03 11:00:00", "key": "b"}, {"key": "c"}])
+    rows.write.parquet(landing)
+    stream = spark.readStream.schema(rows.schema).parquet(landing).writeStream.format("parquet")
+    stream = stream.partitionBy("requestdate", "requesthour").option("checkpointLocation", str(tmp_path / "offsets"))
+    stream.trigger(availableNow=True).start(streamed).awaitTermination()
+    for _ in range(2):
+        ingest.promote_stream_output(spark, streamed, target)
+        assert sorted(r.key for r in spark.read.parquet(target).collect()) == ["a", "b", "c"]
+
+
+def test_verification_reads_what_the_load_wrote(spark, late_root, tmp_path):
+    rules = spark.createDataFrame(
+        [(1, "gate", "Error", "requesttimestamp", None)],
+        "rule_id int, check_name string, check_level string, column_name string, missing_values array<string>",
+    )
+    target = str(tmp_path / "t")
+    sinks.append_partitions(log_rows(spark, [{}]), target)
+    result = ingest.load_and_verify(spark, late_root, target, "2026-11-02", "2026-11-04", rules).first()
+    assert result.completeness == 1.0  # the untimed row was there before
+
+
+def test_heavy_hitters_scan_the_logs_once(spark, tmp_path):
+    path = str(tmp_path / "logs")
+    log_rows(spark, [{"bucket": "b", "key": "k"}] * 3).write.parquet(path)
+    found = sketches.frequent_keys_approx(spark.read.parquet(path))
+    assert [tuple(r) for r in found.collect()] == [("b", "k", 3)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logbeam.llm.bpe import encode_texts
 from logbeam.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from logbeam.llm.mixing import mix_sources
-from logbeam.llm.near_duplicates import group_near_duplicates
+from logbeam.llm.near_duplicates import keep_one_of_each
 from logbeam.llm.repeats import remove_repeats
 from logbeam.session import new_work_dir
 
@@ -27,9 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = group_near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, whether ids are missing or repeat."""
+    return keep_one_of_each(docs)
 
 
 def own_words(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

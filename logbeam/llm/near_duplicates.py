@@ -213,23 +213,18 @@ def link_buckets(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return joined_groups(groups, links)
 
 
-def group_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document with its id and `class_id`, the smallest id of its group.
+def has_words(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
-    Documents are in one group if a chain of links joins them: equal texts, or
-    word shingles with a Jaccard similarity of `threshold` or more.
 
-    A document with a null text or a text without words is alone in its class;
-    if its id is null too, so is its class.  Repeated rows share a class.  An empty
-    table gives an empty result.  Other columns are ignored.
-    """
+def group_texts(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Groups of linked texts, as (text_key, group); texts that resemble no other may be missing."""
     ensure_checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession, 8 * WORDS_AT_ONCE)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    worded = rows.where(has_words)
+    worded = rows.where(has_words(F.col("text")))
     described = describe_texts(worded.select("text_key", word_codes(F.col("text")).alias("hashes")), width)
     bands = stored(described, "bands").dropDuplicates(["text_key"]).select("text_key", F.explode("bands").alias("bucket"))
     crowded = bands.groupBy("bucket").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
@@ -238,8 +233,52 @@ def group_near_duplicates(
     wanted = buckets.select("text_key").distinct().join(one_each, "text_key")
     chosen = worded.join(wanted, ["text_key", "id"], "left_semi").select("text_key", word_codes(F.col("text")).alias("hashes"))
     sets = stored(shingles_of(chosen, width), "shingles")
-    groups = link_buckets(buckets, sets, threshold)
-    keyed = rows.select("id", F.when(has_words, F.col("text_key")).alias("text_key"))
+    return link_buckets(buckets, sets, threshold)
+
+
+def group_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document with its id and `class_id`, the smallest id of its group.
+
+    Documents are in one group if a chain of links joins them: equal texts, or
+    word shingles with a Jaccard similarity of `threshold` or more.
+
+    A document with a null text or a text without words is alone in its class;
+    if its id is null too, so is its class.  Repeated rows share a class.  An empty
+    table gives an empty result.  Other columns are ignored.
+    """
+    groups = group_texts(docs, threshold, width, id_col, text_col)
+    text = F.col(text_col)
+    keyed = docs.select(F.col(id_col).alias("id"), F.when(has_words(text), text_key(text)).alias("text_key"))
     placed = keyed.join(groups, "text_key", "left").select("id", F.coalesce("group", "text_key").alias("group"))
     least = placed.where("group is not null").groupBy("group").agg(F.min("id").alias("class_id"))
     return placed.join(least, "group", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
+
+
+def row_key(id: Column, text: Column) -> Column:
+    """128-bit identity of an id and a text as 16 bytes; a null id counts as an id of its own."""
+    return F.coalesce(F.unhex(F.md5(F.concat(text_key(text), id.cast("string").cast("binary")))), text_key(text))
+
+
+def keep_one_of_each(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Exactly one row of each group of near duplicates: the one with the smallest id.
+
+    A null id comes after all others.  Ids may repeat: different texts with one id
+    are told apart, and rows that agree in id and text count as one document.
+    Documents without words have no near duplicates.
+    """
+    groups = group_texts(docs, threshold, width, id_col, text_col)
+    number, text = F.col(id_col), F.col(text_col)
+    key = row_key(number, text)
+    rows = docs.select(
+        F.when(has_words(text), text_key(text)).otherwise(key).alias("text_key"),
+        F.struct(number.isNull().alias("unnumbered"), number.alias("id"), key.alias("row_key")).alias("row"),
+    )
+    # copies of a text are reduced first, so that a common text doesn't gather in one task
+    least = rows.groupBy("text_key").agg(F.min("row").alias("row")).join(groups, "text_key", "left")
+    chosen = least.groupBy(F.coalesce("group", "text_key")).agg(F.min("row").alias("row")).select(F.col("row.row_key").alias("row_key__"))
+    single = docs.withColumn("row_key__", key).dropDuplicates(["row_key__"])
+    return single.join(chosen, "row_key__", "left_semi").select(docs.columns)

@@ -1,11 +1,11 @@
 """Groups of near-duplicate documents by ProbMinHash, banding and exact verification.
 
-A text is its set of word shingles.  A shingle's weight is its number of
-characters, so that runs of short common words say less about a text.  Every
-shingle sends arrivals of a Poisson process, at a rate of its weight, to random
-registers; a register keeps the earliest.  A shingle stops once its next arrival
-is later than all of the text's registers.  Two texts agree in a register with a
-probability equal to their weighted Jaccard similarity.
+A text is its set of word shingles.  Every shingle sends arrivals of a Poisson
+process, at a rate of its weight, to random registers; a register keeps the
+earliest.  A shingle stops once its next arrival is later than all of the text's
+registers.  Two texts agree in a register with a probability equal to their
+weighted Jaccard similarity.  All shingles weigh the same here, so this is the
+similarity that links are judged by, however long single words are.
 
 Texts that agree in all registers of a band share a bucket.  One text leads each
 bucket and is compared with the others; where that leaves several groups in a bucket, all its
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeam.llm.repeats import WORDS_AT_ONCE, batches_of_words
-from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, words_of
+from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, word_hashes
 from logbeam.session import ensure_checkpoint_dir, new_work_dir
 
 BANDS = 28
@@ -32,38 +32,26 @@ ROWS = 5
 #: Blocks in which crowded buckets are compared: about so many texts, and so many shingles at a time.
 BLOCK = 1024
 COLUMNS = 4096
-LENGTH_BITS = 8
 
 
-def word_codes(text: Column) -> Column:
-    """One number per word: a hash, with the word's length (up to 255) in the lowest bits."""
-    most = (1 << LENGTH_BITS) - 1
-    return F.transform(
-        words_of(text),
-        lambda w: F.shiftleft(F.xxhash64(w), LENGTH_BITS).bitwiseOR(F.least(F.char_length(w), F.lit(most)).cast("long")),
-    )
-
-
-def shingle_sets(codes: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of texts laid end to end: (hash, weight, text number), by text.
+def shingle_sets(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of texts laid end to end: (hash, text number), by text.
 
     A text of fewer than `width` words has one shingle of all its words.
     """
     first = np.cumsum(lengths) - lengths
     starts, owner = full_windows(lengths, width)
-    letters = np.concatenate([[0], np.cumsum(codes & ((1 << LENGTH_BITS) - 1))])
-    hashes, weights = window_hashes(codes, width)[starts], (letters[starts + width] - letters[starts])
+    hashes = window_hashes(words, width)[starts]
     for n in range(1, width):
         short = np.flatnonzero(lengths == n)
         if len(short):
-            hashes = np.concatenate([hashes, window_hashes(codes, n)[first[short]]])
-            weights = np.concatenate([weights, letters[first[short] + n] - letters[first[short]]])
+            hashes = np.concatenate([hashes, window_hashes(words, n)[first[short]]])
             owner = np.concatenate([owner, short])
     order = np.lexsort((hashes, owner))
-    hashes, weights, owner = hashes[order], weights[order], owner[order]
+    hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], weights[new], owner[new]
+    return hashes[new], owner[new]
 
 
 def signatures(hashes: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -82,11 +70,12 @@ def signatures(hashes: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts
 
 
 def describe_texts(texts: DataFrame, width: int) -> DataFrame:
-    """Band hashes of each text, for rows of text_key and hashes (word codes)."""
+    """Band hashes of each text, for rows of text_key and hashes (of words)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, lengths in batches_of_words(batches):
-            found = signatures(*shingle_sets(codes, lengths, width), len(lengths), BANDS * ROWS)
+        for rows, words, lengths in batches_of_words(batches):
+            hashes, owner = shingle_sets(words, lengths, width)
+            found = signatures(hashes, np.ones(len(hashes)), owner, len(lengths), BANDS * ROWS)
             pieces = mix(found.view(np.uint64)).reshape(len(lengths), BANDS, ROWS)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), pieces.shape[:2])
             for n in range(ROWS):
@@ -99,11 +88,11 @@ def describe_texts(texts: DataFrame, width: int) -> DataFrame:
 
 
 def shingles_of(texts: DataFrame, width: int) -> DataFrame:
-    """Sets of shingle hashes, for rows of text_key and hashes (word codes)."""
+    """Sets of shingle hashes, for rows of text_key and hashes (of words)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, codes, lengths in batches_of_words(batches):
-            hashes, _, owner = shingle_sets(codes, lengths, width)
+        for rows, words, lengths in batches_of_words(batches):
+            hashes, owner = shingle_sets(words, lengths, width)
             offsets = pa.array(np.searchsorted(owner, np.arange(len(lengths) + 1)), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([rows.column("text_key"), lists], ["text_key", "shingles"])
@@ -225,13 +214,13 @@ def group_texts(
     bound_batches(docs.sparkSession, 8 * WORDS_AT_ONCE)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
     worded = rows.where(has_words(F.col("text")))
-    described = describe_texts(worded.select("text_key", word_codes(F.col("text")).alias("hashes")), width)
+    described = describe_texts(worded.select("text_key", word_hashes(F.col("text")).alias("hashes")), width)
     bands = stored(described, "bands").dropDuplicates(["text_key"]).select("text_key", F.explode("bands").alias("bucket"))
     crowded = bands.groupBy("bucket").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
     buckets = stored(bands.join(crowded.where("least != most").select("bucket"), "bucket"), "buckets")
     one_each = worded.groupBy("text_key").agg(F.min("id").alias("id"))
     wanted = buckets.select("text_key").distinct().join(one_each, "text_key")
-    chosen = worded.join(wanted, ["text_key", "id"], "left_semi").select("text_key", word_codes(F.col("text")).alias("hashes"))
+    chosen = worded.join(wanted, ["text_key", "id"], "left_semi").select("text_key", word_hashes(F.col("text")).alias("hashes"))
     sets = stored(shingles_of(chosen, width), "shingles")
     return link_buckets(buckets, sets, threshold)
 

@@ -96,6 +96,15 @@ def test_large_groups_and_shared_passages(spark):
     assert len(set(found.values())) > 50
 
 
+def test_copies_that_differ_in_one_very_long_word(spark):
+    rng, rows = random.Random(12), []
+    for i in range(0, 80, 2):
+        words = sentence(rng, 80).split()
+        rows += [(i + n, " ".join([*words[:40], letter * 250, *words[40:]])) for n, letter in enumerate("xy")]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own = np.arange(1, 401, dtype=np.uint64), np.arange(1000, 1100, dtype=np.uint64)
     hashes = np.concatenate([shared, own, shared])

@@ -206,22 +206,28 @@ def has_words(text: Column) -> Column:
     return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
 
 
+def row_key(id: Column, text: Column) -> Column:
+    """128-bit identity of an id and a text as 16 bytes; a null id counts as an id of its own."""
+    return F.coalesce(F.unhex(F.md5(F.concat(text_key(text), id.cast("string").cast("binary")))), text_key(text))
+
+
 def group_texts(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Groups of linked texts, as (text_key, group); texts that resemble no other may be missing."""
     ensure_checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession, 8 * WORDS_AT_ONCE)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_key", text_key(F.col("text")))
-    worded = rows.where(has_words(F.col("text")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(has_words(F.col("text")))
+    worded = rows.select("text", text_key(F.col("text")).alias("text_key"), row_key(F.col("id"), F.col("text")).alias("row_key"))
     described = describe_texts(worded.select("text_key", word_hashes(F.col("text")).alias("hashes")), width)
     bands = stored(described, "bands").dropDuplicates(["text_key"]).select("text_key", F.explode("bands").alias("bucket"))
     crowded = bands.groupBy("bucket").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
     buckets = stored(bands.join(crowded.where("least != most").select("bucket"), "bucket"), "buckets")
-    one_each = worded.groupBy("text_key").agg(F.min("id").alias("id"))
+    one_each = worded.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
     wanted = buckets.select("text_key").distinct().join(one_each, "text_key")
-    chosen = worded.join(wanted, ["text_key", "id"], "left_semi").select("text_key", word_hashes(F.col("text")).alias("hashes"))
-    sets = stored(shingles_of(chosen, width), "shingles")
+    # rows that agree in id and text, or lack an id, still come several times
+    chosen = worded.join(wanted, "row_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
+    sets = stored(shingles_of(chosen.select("text_key", word_hashes(F.col("text")).alias("hashes")), width), "shingles")
     return link_buckets(buckets, sets, threshold)
 
 
@@ -245,11 +251,6 @@ def group_near_duplicates(
     return placed.join(least, "group", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
 
 
-def row_key(id: Column, text: Column) -> Column:
-    """128-bit identity of an id and a text as 16 bytes; a null id counts as an id of its own."""
-    return F.coalesce(F.unhex(F.md5(F.concat(text_key(text), id.cast("string").cast("binary")))), text_key(text))
-
-
 def keep_one_of_each(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -105,6 +105,16 @@ def test_copies_that_differ_in_one_very_long_word(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_texts_without_ids_link_others(spark):
+    words = sentence(random.Random(4), 120).split()
+    chain = [words, [*words[:30], "one", *words[31:60], "two", *words[61:]]]
+    chain.append([*chain[1][:90], "three", *chain[1][91:110], "four", *chain[1][111:]])
+    rows = [(i, " ".join(text)) for i, text in zip((7, None, 9), chain, strict=True)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs).collect()
+    assert Counter((r["doc_id"], r["class_id"]) for r in found) == {(7, 7): 1, (None, 7): 2, (9, 7): 1}
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own = np.arange(1, 401, dtype=np.uint64), np.arange(1000, 1100, dtype=np.uint64)
     hashes = np.concatenate([shared, own, shared])

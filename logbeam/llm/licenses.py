@@ -2,6 +2,7 @@
 
 Texts are reduced to lower-case words.  Each rule is a regular expression over
 such words with a keyword that a text must hold before the expression is tried.
+Whatever the expression matches holds the keyword at the start of a word.
 Where detections overlap, one that lies within a detection of the same or a
 higher priority is dropped.
 """
@@ -24,7 +25,8 @@ PHRASES = {
 
 #: Label, keyword and name of each license, as an expression over lower-case words.
 NAMES = """
-mit | mit | (?:the )?(?:mit|expat) licen[sc]e
+mit | mit | (?:the )?mit licen[sc]e
+mit | expat | (?:the )?expat licen[sc]e
 mit-0 | mit | mit (?:no attribution|0)(?: licen[sc]e)?
 x11 | x11 | x11 licen[sc]e
 apache-1.0 | apache | apache (?:software )?licen[sc]e(?: version)? 1 0
@@ -44,10 +46,12 @@ lgpl | lgpl | (?:gnu )?lgpl(?: licen[sc]e)?
 agpl-3 | affero | (?:gnu )?affero general public licen[sc]e(?: agpl)?(?: (?:version |v)3)?
 agpl-3 | agpl | (?:gnu )?agpl ?(?:version |v)?3(?: 0)?
 gfdl | documentation | gnu free documentation licen[sc]e(?: version 1 [0-3])?
-bsd-2 | bsd | (?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[sc]e)?
+bsd-2 | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: licen[sc]e)?
+bsd-2 | freebsd | (?:freebsd licen[sc]e|licen[sc]e freebsd|licen[sc]ed under (?:the )?freebsd)
 bsd-3 | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: licen[sc]e)?
 bsd-4 | bsd | (?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[sc]e)?
-bsd-0 | bsd | (?:zero clause bsd|0 clause bsd|0bsd)(?: licen[sc]e)?
+bsd-0 | bsd | (?:zero clause bsd|0 clause bsd)(?: licen[sc]e)?
+bsd-0 | 0bsd | 0bsd(?: licen[sc]e)?
 bsd | bsd | bsd (?:style )?licen[sc]e
 mpl-1.0 | mozilla | mozilla public licen[sc]e(?: version)? 1 0
 mpl-1.1 | mozilla | mozilla public licen[sc]e(?: version)? 1 1
@@ -55,8 +59,8 @@ mpl-2 | mozilla | mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?
 epl-1 | eclipse | eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?
 epl-2 | eclipse | eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?
 edl-1 | eclipse | eclipse distribution licen[sc]e(?: version| v)? ?1(?: 0)?
-cddl-1.0 | cddl | common development and distribution licen[sc]e(?: cddl)?(?: version)? 1 0
-cddl-1.1 | cddl | common development and distribution licen[sc]e(?: cddl)?(?: version)? 1 1
+cddl-1.0 | common development | common development and distribution licen[sc]e(?: cddl)?(?: version)? 1 0
+cddl-1.1 | common development | common development and distribution licen[sc]e(?: cddl)?(?: version)? 1 1
 cpl-1 | common public | common public licen[sc]e(?: version)?(?: 1 0)?
 ipl-1 | ibm | ibm public licen[sc]e(?: version)?(?: 1 0)?
 eupl-1.1 | european | european union public licen[sc]e(?: version)? 1 1
@@ -69,7 +73,8 @@ artistic-1 | artistic | artistic licen[sc]e(?: version)? 1 0
 artistic-2 | artistic | artistic licen[sc]e(?: version)? 2 0
 unlicense | unlicense | (?:the )?unlicense
 wtfpl | public licen | do what the fuck you want to public licen[sc]e
-psf-2 | python | (?:python software foundation|psf) licen[sc]e(?: version)?(?: 2)?
+psf-2 | python | python software foundation licen[sc]e(?: version)?(?: 2)?
+psf-2 | psf | psf licen[sc]e(?: version)?(?: 2)?
 php-3 | php | php licen[sc]e(?: version)?(?: 3 0[01]?)?
 ruby | ruby | ruby licen[sc]e
 openssl | openssl | openssl licen[sc]e
@@ -92,7 +97,8 @@ postgresql | postgresql | postgresql licen[sc]e
 cecill-2 | cecill | cecill(?: free software)? licen[sc]e(?: v?2 [01])?
 mulan-2 | mulan | mulan (?:psl|permissive software licen[sc]e) ?v?2?
 blueoak-1 | blue oak | blue oak model licen[sc]e(?: 1 0 0)?
-bigscience-rail-1 | rail | (?:bigscience|creativeml) open ?rail(?: m)?(?: licen[sc]e)?
+bigscience-rail-1 | bigscience | bigscience open ?rail(?: m)?(?: licen[sc]e)?
+bigscience-rail-1 | creativeml | creativeml open ?rail(?: m)?(?: licen[sc]e)?
 cc0 | cc0 | cc0(?: 1 0)?(?: universal)?
 cc0 | creative | creative commons (?:zero|cc0|public domain dedication)
 cc-by-nc-nd | cc by | cc by nc nd(?: [1-4] [05])?

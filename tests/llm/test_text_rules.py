@@ -72,6 +72,32 @@ def test_license_notices(spark, text, phrases, notices):
     assert sorted({x["label"] for x in row["notices"]}) == notices
 
 
+def examples(pattern: str) -> set[str]:
+    """Texts that an expression of groups, optional parts and character sets matches, one for each choice."""
+    part = re.search(r"(?:\(\?:([^()]*)\)|\[([^]]*)\]|([^()\[\]?|]))(\?)|\(\?:([^()]*)\)|\[([^]]*)\]", pattern)
+    if not part:
+        return set(pattern.split("|"))
+    group, letters = part[1] or part[5], part[2] or part[6]
+    choices = group.split("|") if group else [letters[0]] if letters else [part[3]]
+    return set().union(*(examples(pattern[: part.start()] + c + pattern[part.end() :]) for c in [*choices, *[""] * bool(part[4])]))
+
+
+def test_every_license_name_holds_its_keyword():
+    for rule in licenses.signatures():
+        for text in examples(rule.name):
+            assert re.fullmatch(rule.name, text) and f" {rule.keyword}" in f" {text}", (rule.label, text)
+
+
+def test_license_names_without_the_usual_word(spark):
+    names = {
+        "Expat License": "mit", "FreeBSD license": "bsd-2", "0BSD license": "bsd-0", "PSF License": "psf-2",
+        "Common Development and Distribution License 1.0": "cddl-1.0", "Common Development and Distribution License 1.1": "cddl-1.1",
+        "bigscience-openrail-m": "bigscience-rail-1", "creativeml-openrail-m": "bigscience-rail-1", "runs on FreeBSD": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(n,) for n in names], "text string"))
+    assert {r[0]: r[1] for r in found.select("text", licenses.label_list(F.col("notices"))).collect()} == names
+
+
 def test_phrase_places_match_plain_python(odd_docs, spark):
     texts = [f"x{i} Under the MIT license " * (i % 4) + "é cc. by, nc cc by nc \u212a" * (i % 3) for i in range(12)]
     got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))

@@ -1 +1,8 @@
-"""Operators for preparing language-model training text at scale."""
+"""Preparation of training text: filters, duplicates, mixing, encoding, search and proofs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the code of this subpackage with the Python tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

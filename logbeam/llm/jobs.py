@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.llm import bpe, language_id, licenses, mixing, near_duplicates, neighbors, quality, repeats, sharding, token_counts
+from logbeam.llm import (
+    bpe,
+    exact_duplicates,
+    language_id,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbors,
+    quality,
+    repeats,
+    sharding,
+    token_counts,
+)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,3 +106,8 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate class of every document: the smallest id of its group."""
     return near_duplicates.group_near_duplicates(_documents(spark, tables))
+
+
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose texts are equal apart from white space, and which of each stays."""
+    return exact_duplicates.find_duplicates(_documents(spark, tables))

@@ -89,15 +89,13 @@ def build_manifest(rows: DataFrame, id_col: str = "doc_id", branch_col: str = "l
     leaves.  The root of an empty table is None.
     """
     branch = F.coalesce(F.concat(F.lit("="), F.col(branch_col).cast("string")), F.lit(""))
-    numbered = stored(number_rows(rows.withColumn("tree__", branch), "tree__", [id_col, "leaf"]), "manifest-leaves")
-    widths = numbered.groupBy("tree__").agg(F.count(F.lit(1)).alias("width"))
-    leaves = numbered.join(widths, "tree__")
+    leaves = stored(number_rows(rows.withColumn("tree__", branch), "tree__", [id_col, "leaf"]), "manifest-leaves")
     named = leaves.select(F.col("tree__").alias("tree"), "position", F.col("leaf").alias("digest"), "width")
     nodes = grow(named)
     roots = nodes.where("width = 1").select(F.lit(TOP).alias("tree"), F.col("tree").alias("branch"), "digest")
     tops = stored(number_rows(roots, "tree", ["branch"]), "manifest-branches")
     branches = tops.count()
-    summit = grow(tops.select("tree", "position", "digest", F.lit(branches).cast("long").alias("width")))
+    summit = grow(tops)
     root = summit.where("width = 1").select("digest").first()
     trunk = tops.select(F.col("branch").alias("tree__"), F.col("position").alias("rank"), F.col("digest").alias("subroot"))
     return Manifest(root and root[0], branches, leaves.join(trunk, "tree__"), nodes.union(summit))

@@ -9,7 +9,7 @@ from logbeam.session import ensure_checkpoint_dir
 
 
 def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Add `position`, which counts the rows of each group from 0 in the given order.
+    """Add `position`, which counts the rows of each group from 0 in the given order, and `width`, their number.
 
     `group` names a column without nulls.  Rows are sorted by range, and each range
     is shifted by what earlier ranges hold, so no task sees a whole group.  The
@@ -23,6 +23,10 @@ def number_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     shifts = (
         placed.groupBy(group, "range__")
         .agg(F.min("row__").alias("first__"), F.count(F.lit(1)).alias("held__"))
-        .select(group, "range__", (F.coalesce(F.sum("held__").over(earlier), F.lit(0)) - F.col("first__")).alias("shift__"))
+        .select(
+            group, "range__", F.sum("held__").over(Window.partitionBy(group)).alias("width"),
+            (F.coalesce(F.sum("held__").over(earlier), F.lit(0)) - F.col("first__")).alias("shift__"),
+        )
     )
-    return placed.join(shifts, [group, "range__"]).select(*rows.columns, (F.col("row__") + F.col("shift__")).alias("position"))
+    position = (F.col("row__") + F.col("shift__")).alias("position")
+    return placed.join(shifts, [group, "range__"]).select(*rows.columns, position, "width")

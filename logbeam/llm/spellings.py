@@ -26,7 +26,7 @@ LEAST, MOST = 2, 5
 #: to MOST - LEAST + 1 times as many grams.
 FREQUENT = 20_000
 #: Lists of grams are dealt into groups of about so many entries; longer lists are split.
-ENTRIES = 1 << 18
+ENTRIES = 1 << 16
 #: Words of up to so many letters are compared as rows of a matrix, so many pairs at a time.
 LETTERS = 48
 PAIRS = 1 << 20
@@ -147,9 +147,9 @@ def link_near_words(words: DataFrame) -> DataFrame:
     total, longest = (lengths.agg(F.sum("length"), F.max("length")).first())
     groups = max(8, -(-(total or 0) // ENTRIES))
     entries = lists.select("gram", "place", "word", F.lit(True).alias("home"), F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group"))
-    if (longest or 0) > ENTRIES // 4:
+    if (longest or 0) > ENTRIES:
         # a long list is split by word length and place; words also visit where one letter more may lead
-        long = lengths.where(F.col("length") > ENTRIES // 4).select("gram")
+        long = lengths.where(F.col("length") > ENTRIES).select("gram")
         size = F.char_length("word")
         visits = F.explode(F.array(*[F.struct((size + s).alias("size"), (F.col("place") + p).alias("at"), F.lit(s == 0).alias("home")) for s, p in ((0, 0), (1, 0), (1, 1))]))
         split = lists.join(long, "gram", "left_semi").select("gram", "place", "word", visits.alias("to"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logbeam.functions import lines
 from logbeam.operators.parse import request_time
-from logbeam.schema import ACCESS_LOG_COLUMNS
+from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS
 from logbeam.sources.raw import folder_date
 
 
@@ -56,6 +56,37 @@ def row_digest(columns) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def compare_hours(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Multiset difference of two log tables, summed per (requestdate, requesthour), NULL pair included.
+
+    ``delivered`` and ``stored`` count rows; ``missing`` adds up how many more
+    copies of a record were delivered than stored, ``surplus`` the reverse.
+    An hour can have both, and always delivered - missing = stored - surplus.
+
+    Records are equal if all 30 columns are, NULL equal to NULL.  They are
+    compared through a digest, and copies are counted before the shuffle, so
+    a record that makes up much of an hour stays cheap.
+    """
+
+    def counted(logs: DataFrame, delivered: int) -> DataFrame:
+        here, there = F.lit(delivered).alias("delivered"), F.lit(1 - delivered).alias("stored")
+        return logs.select(*PARTITION_COLUMNS, row_digest(ACCESS_LOG_COLUMNS).alias("_row"), here, there)
+
+    copies = (
+        counted(delivered, 1)
+        .unionByName(counted(stored, 0))
+        .groupBy(*PARTITION_COLUMNS, "_row")
+        .agg(F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"))
+    )
+    more = F.col("delivered") - F.col("stored")
+    return copies.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("delivered").alias("delivered"),
+        F.sum("stored").alias("stored"),
+        F.sum(F.greatest(more, F.lit(0))).alias("missing"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("surplus"),
+    )
+
+
 def duplicate_deliveries(logs: DataFrame) -> DataFrame:
     """Per request date: rows, distinct rows, extra copies and records seen more than once.
 

@@ -269,16 +269,6 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     incoming.unpersist()
 
 
-def promote_stream_output(spark: SparkSession, streamed: str, target: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
-    """Add what a stream has committed at ``streamed`` to the log dataset at ``target``.
-
-    Batch jobs can't write to a stream's own output, but they can to ``target``.
-    Files of an unfinished batch are not read.  As in :func:`merge_new_records`,
-    each missing record is added once, so this can be repeated while the stream runs.
-    """
-    merge_new_records(spark.read.parquet(streamed), target, max_records)
-
-
 def _data_files(spark: SparkSession, path: str) -> set[str]:
     """Paths of the dataset's files; none if it doesn't exist yet."""
     try:

@@ -121,17 +121,6 @@ def test_one_day_of_a_saved_report_is_renewed_alone(spark, tmp_path):
         assert job(spark, folder, table=f"{job.__name__}_by_day", date="2026-11-04").count() == 2
 
 
-def test_committed_stream_output_moves_into_the_log_table_once(spark, tmp_path):
-    landing, streamed, target = (str(tmp_path / name) for name in ("landing", "streamed", "target"))
-    rows = log_rows(spark, [{"ts": "2026-11-02 10:00:00", "key": "a"}, {"ts": "2026-11-03 11:00:00", "key": "b"}, {"key": "c"}])
-    rows.write.parquet(landing)
-    stream = spark.readStream.schema(rows.schema).parquet(landing).writeStream.format("parquet")
-    stream = stream.partitionBy("requestdate", "requesthour").option("checkpointLocation", str(tmp_path / "offsets"))
-    stream.trigger(availableNow=True).start(streamed).awaitTermination()
-    for _ in range(2):
-        ingest.promote_stream_output(spark, streamed, target)
-        assert sorted(r.key for r in spark.read.parquet(target).collect()) == ["a", "b", "c"]
-
 
 def test_verification_reads_what_the_load_wrote(spark, late_root, tmp_path):
     rules = spark.createDataFrame(

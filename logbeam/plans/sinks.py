@@ -240,6 +240,29 @@ def materialize_date(df: DataFrame, name: str, path: str, date) -> DataFrame:
     return spark.table(name)
 
 
+def replace_dates(df: DataFrame, name: str, start, end) -> None:
+    """Make ``df`` the content of ``[start, end)`` in a catalog table partitioned by ``requestdate``.
+
+    ``df`` holds rows of these dates only.  All other partitions keep their files; a
+    date that the table holds but ``df`` doesn't is emptied.
+    """
+    spark, saved = df.sparkSession, df.sparkSession.table(name)
+    in_range = (F.col("requestdate") >= F.lit(str(start)).cast("date")) & (F.col("requestdate") < F.lit(str(end)).cast("date"))
+    # dates are read off the partitions, at most one per day of the range
+    before = {r[0] for r in saved.where(in_range).select("requestdate").distinct().collect()}
+    rows = df.select(*saved.columns).hint("rebalance", "requestdate")
+    # inserts into catalog tables follow the session's setting, not the writer's option
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    for day in before - {r[0] for r in df.select("requestdate").distinct().collect()}:
+        materialize_date(df.limit(0), name, "", day)
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Store a report query as a reusable catalog view."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")

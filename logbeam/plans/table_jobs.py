@@ -13,8 +13,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logbeam.operators import audit, filters, keys, quality, reports, traffic, tree
+from logbeam.operators import audit, datasets, filters, forecast, keys, latency, quality, reports, traffic, tree
 from logbeam.operators.parse import parse_access_logs
 from logbeam.plans import sinks
 from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS
@@ -149,6 +150,26 @@ def prefix_second_stats(spark: SparkSession, tables_dir: str, table="prefix_seco
     return saved.select(*PREFIX_SECOND_STATS_COLUMNS)
 
 
+def save_traffic_reports(logs: DataFrame, tables: dict[str, str]) -> None:
+    """Save the per-second traffic report and the status report in full, under the given table names."""
+    use_utc(logs.sparkSession)
+    for report, name in tables.items():
+        path = new_work_dir(logs.sparkSession, report)
+        sinks.materialize(getattr(traffic, report)(logs), name, path, ["requestdate"])
+
+
+def refresh_traffic_reports(logs: DataFrame, tables: dict[str, str], start, end) -> None:
+    """Renew both saved reports for the request dates ``[start, end)`` after new records arrived.
+
+    Only these dates of the log table are read, and only they are replaced.
+    """
+    use_utc(logs.sparkSession)
+    day = F.col("requestdate")
+    chosen = logs.where((day >= F.lit(str(start)).cast("date")) & (day < F.lit(str(end)).cast("date")))
+    for report, name in tables.items():
+        sinks.replace_dates(getattr(traffic, report)(chosen), name, start, end)
+
+
 def _view_of_logs(spark: SparkSession, tables_dir: str, view: str, sql: str) -> DataFrame:
     """Publish a report's SQL as a view over the log files.
 
@@ -501,3 +522,42 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from logbeam.operators import sessions
 
     return sessions.client_sessions(_logs(spark, tables_dir))
+
+
+# Datasets and load ------------------------------------------------------
+
+
+def discover_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and partition columns that the object keys imply."""
+    return datasets.discover_tables(_logs(spark, tables_dir))
+
+
+def dataset_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets written to by principals that had read another within the hour."""
+    return datasets.dataset_dependencies(_logs(spark, tables_dir))
+
+
+def heavy_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects and folders that draw at least 1% of their bucket's requests beyond their own heavy parts."""
+    return datasets.heavy_folders(_logs(spark, tables_dir))
+
+
+def requests_in_flight_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most requests in progress at the same moment per prefix and day."""
+    return latency.requests_in_flight(_logs(spark, tables_dir))
+
+
+def weekly_latency_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly latency quantiles, from summaries saved by request date."""
+    path = new_work_dir(spark, "latency-summaries")
+    latency.summarise_latency(_logs(spark, tables_dir), path)
+    return latency.latency_from_summaries(spark, path)
+
+
+def database_traffic_forecast(
+    spark: SparkSession, tables_dir: str, start: str, split: str, end: str
+) -> DataFrame:
+    """Hourly requests per database from ``split`` to ``end``, forecast from those since ``start``."""
+    logs, path = _logs(spark, tables_dir), new_work_dir(spark, "traffic-model")
+    forecast.train_traffic_model(logs, start, split, path)
+    return forecast.forecast_traffic(spark, path, split, end, logs)

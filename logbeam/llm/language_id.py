@@ -1,6 +1,6 @@
 """Language identification with string kernels.
 
-Two texts are alike if they hold the same runs of 1 to 4 characters, however
+Two texts are alike if they hold the same runs of 1 to 4 bytes, however
 often (a blended-spectrum presence kernel, scaled by both texts' sizes).
 Nyström landmarks stand for the training texts, and one ridge regression per
 language learns on the landmarks' kernel values.  As the kernel is a product of
@@ -11,7 +11,7 @@ language, so a batch of texts is scored by one matrix product.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -40,11 +40,15 @@ def presence(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and, for each, a weight per slot and a base value."""
+    """Languages and, for each, a weight per slot and a base value.
+
+    `least` is a score that all texts of these languages exceed, if they have some words.
+    """
 
     languages: list[str]
     weights: np.ndarray
     base: np.ndarray
+    least: float = 0.0
 
     def scores(self, found: np.ndarray) -> np.ndarray:
         """Regression values of texts (rows of presence) for every language."""
@@ -68,7 +72,9 @@ def fit_model(found: np.ndarray, labels: np.ndarray, landmarks: int = 160, ridge
     spread = features - centre
     solved = np.linalg.solve(spread.T @ spread + ridge * np.eye(len(chosen)), spread.T @ (target - base))
     weights = marks.T @ (root @ solved).astype(np.float32)
-    return LanguageModel(languages, weights, (base - centre @ solved).astype(np.float32))
+    model = LanguageModel(languages, weights, (base - centre @ solved).astype(np.float32))
+    lowest = min(float(model.scores(found[i : i + 256]).max(axis=1).min()) for i in range(0, len(found), 256))
+    return replace(model, least=0.9 * lowest)
 
 
 def train_language_model(

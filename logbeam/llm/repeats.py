@@ -58,12 +58,11 @@ def first_of_each(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return first, np.bincount(codes)[codes]
 
 
-def by_bucket(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Slices of rows sorted by bucket."""
-    ends = np.searchsorted(bucket, np.arange(buckets + 1))
-    for number in range(buckets):
-        if ends[number + 1] > ends[number]:
-            yield number, slice(ends[number], ends[number + 1])
+    numbers, starts = np.unique(bucket, return_index=True)
+    for number, start, end in zip(numbers.tolist(), starts, np.append(starts[1:], len(bucket)), strict=True):
+        yield number, slice(start, end)
 
 
 def repeated_values(once: np.ndarray, often: np.ndarray) -> np.ndarray:
@@ -93,9 +92,9 @@ def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
             anchors = anchors[np.argsort(runs[anchors], kind="stable")]
             values, counts = np.unique(runs, return_counts=True)
             keys = np.frombuffer(b"".join(rows.column("text_key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-            blocks = dict(by_bucket(runs[anchors] >> np.uint64(32), 1 << bits))
+            blocks = dict(by_bucket(runs[anchors] >> np.uint64(32)))
             out = []
-            for number, part in by_bucket(values >> np.uint64(32), 1 << bits):
+            for number, part in by_bucket(values >> np.uint64(32)):
                 low, again = values[part].astype(np.uint32), counts[part] > 1
                 own = anchors[blocks.get(number, slice(0))]
                 out.append((
@@ -124,9 +123,21 @@ def windows_around(starts: np.ndarray, block: int, window: int, length: int) ->
     return np.unique(around[(around >= 0) & (around <= length - window)])
 
 
-def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int) -> DataFrame:
+def all_but_first(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Rows whose window also lies in a text with a smaller key, or earlier in the same text."""
+    _, rank = np.unique(keys, axis=0, return_inverse=True)
+    place = (rank.ravel().astype(np.int64) << 32) | starts
+    order = np.lexsort((place, hashes))
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+    first = place[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return order[place[order] != first]
+
+
+def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int, spare_first: bool) -> DataFrame:
     """Starts of the windows that occur more than once, as rows of (text_key, windows).
 
+    With `spare_first` each window's first place is left out, by text key and start.
+
     `candidates` has text_key, hashes and starts (repeated blocks; null for none).
     `windows` is a list of packed 32-bit integers.
     """
@@ -151,7 +162,7 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int)
             order = np.argsort(bucket, kind="stable")
             keys = np.frombuffer(b"".join(rows.column("text_key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
             out = []
-            for number, part in by_bucket(bucket[order], 1 << bits):
+            for number, part in by_bucket(bucket[order]):
                 own = order[part]
                 texts, text = np.unique(owner[own], return_inverse=True)
                 out.append((
@@ -171,6 +182,8 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int)
         place = np.minimum(np.searchsorted(twice, hashes), max(len(twice) - 1, 0))
         found = np.flatnonzero(twice[place] == hashes) if len(twice) else np.zeros(0, int)
         keys = b"".join(rows["keys"])
+        if spare_first and len(hashes):
+            found = all_but_first(hashes, np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES)[text], start)
         found = found[np.argsort(text[found], kind="stable")]
         texts, cuts = np.unique(text[found], return_index=True)
         packed = {keys[t * KEY_BYTES : (t + 1) * KEY_BYTES]: s for t, s in zip(texts, np.split(start[found], cuts[1:]), strict=False)}
@@ -201,7 +214,7 @@ def cut_words(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iter
         yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", spare_first: bool = False) -> DataFrame:
     """Remove every word covered by a window of `window` words that occurs elsewhere too.
 
     Adds `n_words`, `n_removed` and `kept_text` (the words left, joined by one
@@ -209,6 +222,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     judged on the input.  A window repeated within one document counts as well,
     and no copy is spared: equal texts of `window` words or more lose everything.
 
+    With `spare_first` every repeated window stays in one place, so no passage is lost
+    altogether.  Equal texts then count as one and are treated alike: drop copies first.
+
     A null text counts as empty.  Texts shorter than a window stay whole.
     Repeated rows are copies of each other.  An empty table gives an empty result.
     """
@@ -225,7 +241,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text") ->
     # Both joins below read the same shuffled texts, with the same columns, so Spark shuffles them once.
     marked = own.join(blocks, "text_key", "left")
     near = marked.select("row", "text_key", F.when(F.col("starts").isNotNull(), word_hashes(text)).alias("hashes"), "starts")
-    windows = repeated_windows(near, block, window, max(LEAST_BITS, bits - 2))
+    windows = repeated_windows(near, block, window, max(LEAST_BITS, bits - 2), spare_first)
     cutter = F.pandas_udf(cut_words, "n_words long, n_removed long, kept_text string")
     cut = own.join(windows, "text_key", "left").select("row", cutter(text, "windows", F.lit(window)).alias("cut"))
     return cut.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], *[F.col(f"cut.{c}").alias(c) for c in added])

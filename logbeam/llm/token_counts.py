@@ -10,6 +10,7 @@ import base64
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from logbeam.session import ensure_checkpoint_dir
 
 #: Splits text into the pieces that the public 50k byte-level vocabulary was built on.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = regex.compile(r"\p{White_Space}{10000,}")
 #: Lengths are summed in blocks of this many, so that no task sums over all of them.
 BLOCK = 4096
 
@@ -30,6 +32,21 @@ def rank_encoder(lines: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_length(encoder, text: str) -> int:
+    """Number of tokens of a text of any length.
+
+    The encoder's patterns fail on very long runs of white space.  Such a run is cut off
+    where pieces end (before its last character if other text follows) and encoded as one piece.
+    """
+    count, done = 0, 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoder.encode_ordinary(text[done : run.start()]))
+        count += len(encoder._encode_single_piece(text[run.start() : end]))
+        done = end
+    return count + len(encoder.encode_ordinary(text[done:]))
+
+
 def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """One row of `n_tokens` per document; 0 for a null or empty text."""
     bound_batches(docs.sparkSession)
@@ -39,7 +56,7 @@ def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> D
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(vocabulary.value)
         for batch in batches:
-            lengths = [len(encoder.encode_ordinary(text)) if text else 0 for text in batch.column(0).to_pylist()]
+            lengths = [token_length(encoder, text) if text else 0 for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text_col)).mapInArrow(measure, "n_tokens long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -126,3 +127,25 @@ def test_signatures_estimate_weighted_similarity():
 
 def test_groups_of_no_rows(no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("window", [2, 7, 35])
+def test_one_place_of_each_passage_can_stay(odd_docs, odd_rows, window):
+    """Every repeated window stays in the text with the smallest key, as early as possible."""
+    texts = {t or "" for _, t, *_ in odd_rows}
+    words = {hashlib.md5(t.encode()).digest(): WORD.findall(t) for t in texts}
+    first = {}
+    for key in sorted(words):
+        for i in range(len(words[key]) - window + 1):
+            first.setdefault(tuple(words[key][i : i + window]), (key, i))
+    kept, everything = {}, set()
+    for key, own in words.items():
+        gone = set()
+        for i in range(len(own) - window + 1):
+            if first[tuple(own[i : i + window])] != (key, i):
+                gone.update(range(i, i + window))
+        kept[key] = " ".join(w for i, w in enumerate(own) if i not in gone)
+        everything.update(kept[key].split(" "))
+    found = repeats.remove_repeats(odd_docs, window, spare_first=True).collect()
+    assert {hashlib.md5((r["text"] or "").encode()).digest(): r["kept_text"] for r in found} == kept
+    assert everything >= {w for own in words.values() for w in own}

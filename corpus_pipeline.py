@@ -17,13 +17,26 @@ from logbeam.llm.language_id import UNDETERMINED, identify_language, train_langu
 from logbeam.llm.mixing import mix_sources
 from logbeam.llm.near_duplicates import keep_one_of_each
 from logbeam.llm.repeats import remove_repeats
+from logbeam.llm.words import word_count
 from logbeam.session import new_work_dir
 
+#: Shorter texts say too little about their language to be rejected by their score.
+JUDGED_WORDS = 20
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without any text to judge go."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents in a language that the labelled ones teach.
+
+    Texts without a letter go, and so do those of JUDGED_WORDS words or more that score below
+    anything the labels teach.  Without any labelled text no language can be
+    learned: all documents with a letter stay then.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
+    foreign = (F.col("score") < model.least) & (word_count(F.col("text")) >= JUDGED_WORDS)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ~foreign).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +45,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def own_words(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that others hold too; those left without a word go."""
-    cut = remove_repeats(docs).where("n_removed < n_words")
+    """Documents without passages that an earlier place holds; every passage stays once.
+
+    Documents left without a word go: all that they held is in others.
+    """
+    cut = remove_repeats(docs, spare_first=True).where("n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

@@ -74,7 +74,7 @@ def fit_model(found: np.ndarray, labels: np.ndarray, landmarks: int = 160, ridge
     weights = marks.T @ (root @ solved).astype(np.float32)
     model = LanguageModel(languages, weights, (base - centre @ solved).astype(np.float32))
     lowest = min(float(model.scores(found[i : i + 256]).max(axis=1).min()) for i in range(0, len(found), 256))
-    return replace(model, least=0.9 * lowest)
+    return replace(model, least=0.8 * lowest)
 
 
 def train_language_model(

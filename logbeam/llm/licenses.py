@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words.  Each rule is a regular expression over
 such words with a keyword that a text must hold before the expression is tried.
-Whatever the expression matches holds the keyword at the start of a word.
+Whatever the expression matches holds the keyword at the start of a word.  Licenses are
+found by name, by identifier and by the words of their permission texts.
 Where detections overlap, one that lies within a detection of the same or a
 higher priority is dropped.
 """
@@ -31,14 +32,14 @@ mit-0 | mit | mit (?:no attribution|0)(?: licen[sc]e)?
 x11 | x11 | x11 licen[sc]e
 apache-1.0 | apache | apache (?:software )?licen[sc]e(?: version)? 1 0
 apache-1.1 | apache | apache (?:software )?licen[sc]e(?: version)? 1 1
-apache-2 | apache | apache (?:software )?(?:licen[sc]e )?(?:version |v)?2(?: 0)?
+apache-2 | apache | apache (?:software )?licen[sc]e (?:version |v)?2(?: 0)?
 gpl-1 | general | (?:gnu )?general public licen[sc]e(?: gpl)? (?:version |v)1
 gpl-2 | general | (?:gnu )?general public licen[sc]e(?: gpl)? (?:version |v)2
 gpl-3 | general | (?:gnu )?general public licen[sc]e(?: gpl)? (?:version |v)3
 gpl | general | gnu general public licen[sc]e
 gpl-2 | gpl | (?:gnu )?gpl ?(?:version |v)?2(?: 0)?(?: only| or later)?
 gpl-3 | gpl | (?:gnu )?gpl ?(?:version |v)?3(?: 0)?(?: only| or later)?
-lgpl-2 | library | gnu library general public licen[sc]e(?: (?:version |v)2)?
+lgpl-2 | library | (?:gnu )?library general public licen[sc]e(?: (?:version |v)2)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public licen[sc]e(?: lgpl)? (?:version |v)2 1
 lgpl-3 | lesser | (?:gnu )?lesser general public licen[sc]e(?: lgpl)? (?:version |v)3
 lgpl | lesser | gnu lesser general public licen[sc]e
@@ -117,6 +118,71 @@ public-domain | public domain | (?:in|into|to) the public domain
 proprietary | rights reserved | all rights reserved
 """
 
+#: Label and short identifier of licenses, which count only where a notice says that they apply.
+IDENTIFIERS = """
+0bsd | 0bsd
+afl-3 | afl 3 0
+agpl-3 | agpl 3 0(?: only| or later)?
+apache-1.1 | apache 1 1
+apache-2 | apache (?:version )?2(?: 0)?
+apache | apache licen[sc]e
+artistic-2 | artistic 2 0
+boost-1 | bsl 1 0
+bsd-2 | bsd 2 clause
+bsd-3 | bsd 3 clause
+bsd-4 | bsd 4 clause
+bsd | bsd
+bsl-1.1 | busl 1 1
+cc0 | cc0 1 0
+cddl-1.0 | cddl 1 0
+cddl-1.1 | cddl 1 1
+ecl-2 | ecl 2 0
+elastic-2 | elastic 2 0
+epl-1 | epl 1 0
+epl-2 | epl 2 0
+eupl-1.2 | eupl 1 2
+gfdl | gfdl 1 [1-3](?: only| or later)?
+gpl-2 | gpl 2 0(?: only| or later)?
+gpl-3 | gpl 3 0(?: only| or later)?
+isc | isc
+lgpl-2.1 | lgpl 2 1(?: only| or later)?
+lgpl-3 | lgpl 3 0(?: only| or later)?
+mit-0 | mit 0
+mit | mit
+mpl-1.1 | mpl 1 1
+mpl-2 | mpl 2 0
+ms-pl | ms pl
+ncsa | ncsa
+odbl-1 | odbl 1 0
+ofl-1.1 | ofl 1 1
+openssl | openssl
+osl-3 | osl 3 0
+pddl-1 | pddl 1 0
+postgresql | postgresql
+psf-2 | psf 2 0
+sspl-1 | sspl 1 0
+unlicense | unlicense
+upl-1 | upl 1 0
+wtfpl | wtfpl
+zlib | zlib
+"""
+#: Keyword and start of notices that name an identifier.
+APPLIES = (
+    ("spdx licen", "spdx licen[sc]e identifier {0}"),
+    ("licensed under", "licensed under (?:the )?(?:terms of )?(?:the )?{0}"),
+    ("licenced under", "licenced under (?:the )?(?:terms of )?(?:the )?{0}"),
+)
+#: Label, keyword and characteristic words of licenses that are quoted rather than named.
+PERMISSIONS = """
+mit | hereby granted | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+isc | hereby granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+bsd | redistributions | redistributions of source code must retain the above copyright notice
+zlib | altered source | altered source versions must be plainly marked as such
+boost-1 | hereby granted | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+gpl | free software foundation | under the terms of the gnu general public licen[sc]e as published by the free software foundation
+"""
+
 #: What a notice says around a name: priority, share of certainty, and the expression with the name at {0}.
 SETTINGS = (
     (4, 1.0, "(?:licen[sc]ed|released|distributed|published|available|provided|made available) (?:for use )?under (?:the )?(?:terms of )?(?:the )?{0}"),
@@ -143,11 +209,18 @@ class Signature:
 
 
 def signatures() -> list[Signature]:
-    """Fixed phrases, then every license name with its settings."""
+    """Fixed phrases, license names with their settings, identifiers where they apply, and permission texts."""
     rules = [Signature(label, phrase, phrase, ((FIXED, 1.0, phrase),)) for phrase, label in PHRASES.items()]
     for line in NAMES.strip().splitlines():
         label, keyword, name = (part.strip() for part in line.split(" | "))
         rules.append(Signature(label, keyword, name, tuple((p, sure, s.format(name)) for p, sure, s in SETTINGS)))
+    for line in IDENTIFIERS.strip().splitlines():
+        label, name = line.split(" | ")
+        notices = [(keyword, notice.format(name)) for keyword, notice in APPLIES]
+        rules += [Signature(label, keyword, notice, ((4, 1.0, notice),)) for keyword, notice in notices]
+    for line in PERMISSIONS.strip().splitlines():
+        label, keyword, words = line.split(" | ")
+        rules.append(Signature(label, keyword, words, ((4, 1.0, words),)))
     return rules
 
 

@@ -28,7 +28,7 @@ from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window
 
 #: A bucket holds about so many runs; tasks take so many words at a time.
 RUNS_PER_BUCKET = 1 << 21
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 KEY_BYTES = 16
 #: There are at least 2 ** 5 buckets, so that small inputs keep many cores busy as well.
 LEAST_BITS = 5

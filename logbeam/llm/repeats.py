@@ -123,10 +123,13 @@ def windows_around(starts: np.ndarray, block: int, window: int, length: int) ->
     return np.unique(around[(around >= 0) & (around <= length - window)])
 
 
-def all_but_first(hashes: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows whose window also lies in a text with a smaller key, or earlier in the same text."""
+def all_but_first(hashes: np.ndarray, keys: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Rows whose window also lies in a text with a smaller key, or earlier in the same text.
+
+    `keys` has one row per text, and `text` says which of them each window lies in.
+    """
     _, rank = np.unique(keys, axis=0, return_inverse=True)
-    place = (rank.ravel().astype(np.int64) << 32) | starts
+    place = (rank.ravel().astype(np.int64)[text] << 32) | starts
     order = np.lexsort((place, hashes))
     new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
     first = place[order][np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -183,7 +186,7 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int,
         found = np.flatnonzero(twice[place] == hashes) if len(twice) else np.zeros(0, int)
         keys = b"".join(rows["keys"])
         if spare_first and len(hashes):
-            found = all_but_first(hashes, np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES)[text], start)
+            found = all_but_first(hashes, np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES), text, start)
         found = found[np.argsort(text[found], kind="stable")]
         texts, cuts = np.unique(text[found], return_index=True)
         packed = {keys[t * KEY_BYTES : (t + 1) * KEY_BYTES]: s for t, s in zip(texts, np.split(start[found], cuts[1:]), strict=False)}

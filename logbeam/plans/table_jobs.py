@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbeam.operators import audit, datasets, filters, forecast, keys, latency, quality, reports, traffic, tree
+from logbeam.operators import audit, datasets, filters, folders, forecast, keys, latency, quality, reports, traffic, tree
 from logbeam.operators.parse import parse_access_logs
 from logbeam.plans import sinks
 from logbeam.schema import ACCESS_LOG_COLUMNS, PARTITION_COLUMNS
@@ -542,6 +542,16 @@ def heavy_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.heavy_folders(_logs(spark, tables_dir))
 
 
+def cold_folders(spark: SparkSession, tables_dir: str, since: str) -> DataFrame:
+    """Whole folders without a read or write since a time, to delete or move to cheaper storage."""
+    return folders.cold_folders(_logs(spark, tables_dir), since)
+
+
+def folder_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest folders that cover what each principal read, wrote or deleted."""
+    return folders.folder_grants(_logs(spark, tables_dir))
+
+
 def requests_in_flight_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most requests in progress at the same moment per prefix and day."""
     return latency.requests_in_flight(_logs(spark, tables_dir))

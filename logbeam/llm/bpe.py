@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.words import bound_batches
+from logbeam.llm.words import bound_batches, tidy
 
 #: A task remembers at least so many of the latest words, and at most twice as many.
 REMEMBERED_WORDS = 150_000
@@ -151,4 +151,4 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 columns = [part.column(0), counts, pa.array(encoded, pa.binary()), decoded]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "n_tokens", "ids", "decoded"])
 
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(tidy(encode), schema)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logbeam.llm.repeats import WORDS_AT_ONCE, batches_of_words
-from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, word_hashes
+from logbeam.llm.words import bound_batches, full_windows, mix, text_key, tidy, window_hashes, word_hashes
 from logbeam.session import ensure_checkpoint_dir, new_work_dir
 
 BANDS = 28
@@ -84,7 +84,7 @@ def describe_texts(texts: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays([rows.column("text_key"), lists], ["text_key", "bands"])
 
-    return texts.mapInArrow(describe, "text_key binary, bands array<long>")
+    return texts.mapInArrow(tidy(describe), "text_key binary, bands array<long>")
 
 
 def shingles_of(texts: DataFrame, width: int) -> DataFrame:
@@ -97,7 +97,7 @@ def shingles_of(texts: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([rows.column("text_key"), lists], ["text_key", "shingles"])
 
-    return texts.mapInArrow(collect, "text_key binary, shingles array<long>")
+    return texts.mapInArrow(tidy(collect), "text_key binary, shingles array<long>")
 
 
 def stored(table: DataFrame, label: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logbeam.llm.words import bound_batches, full_windows, mix, text_key, window_hashes, word_hashes
+from logbeam.llm.words import bound_batches, full_windows, mix, text_key, tidy, window_hashes, word_hashes
 
 #: A bucket holds about so many runs; tasks take so many words at a time.
 RUNS_PER_BUCKET = 1 << 21
@@ -113,7 +113,7 @@ def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
             {"text_key": [keys[i * KEY_BYTES : (i + 1) * KEY_BYTES] for i in found], "start": starts[found]}
         )
 
-    hits = texts.mapInArrow(look_up, fields).groupBy("bucket").applyInPandas(match, "text_key binary, start int")
+    hits = texts.mapInArrow(tidy(look_up), fields).groupBy("bucket").applyInPandas(tidy(match), "text_key binary, start int")
     return hits.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
 
 
@@ -192,7 +192,7 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int,
         packed = {keys[t * KEY_BYTES : (t + 1) * KEY_BYTES]: s for t, s in zip(texts, np.split(start[found], cuts[1:]), strict=False)}
         return pd.DataFrame({"text_key": list(packed), "windows": [s.tobytes() for s in packed.values()]})
 
-    hits = candidates.mapInArrow(compare, fields).groupBy("bucket").applyInPandas(match, "text_key binary, windows binary")
+    hits = candidates.mapInArrow(tidy(compare), fields).groupBy("bucket").applyInPandas(tidy(match), "text_key binary, windows binary")
     return hits.groupBy("text_key").agg(F.collect_list("windows").alias("windows"))
 
 
@@ -245,6 +245,6 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", sp
     marked = own.join(blocks, "text_key", "left")
     near = marked.select("row", "text_key", F.when(F.col("starts").isNotNull(), word_hashes(text)).alias("hashes"), "starts")
     windows = repeated_windows(near, block, window, max(LEAST_BITS, bits - 2), spare_first)
-    cutter = F.pandas_udf(cut_words, "n_words long, n_removed long, kept_text string")
+    cutter = F.pandas_udf(tidy(cut_words), "n_words long, n_removed long, kept_text string")
     cut = own.join(windows, "text_key", "left").select("row", cutter(text, "windows", F.lit(window)).alias("cut"))
     return cut.select(*[F.col(f"row.`{c}`").alias(c) for c in columns], *[F.col(f"cut.{c}").alias(c) for c in added])

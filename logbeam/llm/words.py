@@ -7,7 +7,13 @@ are combined with numpy inside tasks.
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,34 @@ def bound_batches(spark: SparkSession, size: int = BATCH_BYTES) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, where the platform lets a process do so."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(task: Callable) -> Callable:
+    """A function of one argument for Python tasks that leaves no freed memory with its process.
+
+    Python processes wait for further tasks when theirs ends, and an executor has
+    several of them.  What each once needed at most would otherwise add up.
+    """
+
+    @functools.wraps(task)
+    def stream(batches):
+        yield from task(batches)
+        release_memory()
+
+    @functools.wraps(task)
+    def call(rows):
+        result = task(rows)
+        release_memory()
+        return result
+
+    return stream if inspect.isgeneratorfunction(task) else call
+
+
 def words_of(text: Column) -> Column:
     """Array of the words of a text, in order; empty for a null, empty or blank text."""
     parts = F.split(F.coalesce(text, F.lit("")), WHITE_SPACE)

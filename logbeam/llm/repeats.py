@@ -10,8 +10,11 @@ of `window` words holds at least one whole block of the text it lies in, so:
 3. the words covered by repeated windows are removed.
 
 Tasks send each other sorted arrays of hashes, split by leading hash bits into
-buckets of bounded size.  A passage that a task has seen a thousand times counts
-as seen twice, so that common passages don't gather in one place.
+buckets of bounded size.  Where a task itself sees a passage more than once, it
+settles those places alone and tells the passage's bucket only that it repeats.  A
+notice found in a third of all texts thus sends its bucket at most one place for
+every WORDS_AT_ONCE words of input.  Tasks read their texts in the order of their
+keys, so one that runs again after a loss settles the same places.
 """
 
 from __future__ import annotations
@@ -61,10 +64,22 @@ def first_of_each(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Slices of rows sorted by bucket."""
     numbers, starts = np.unique(bucket, return_index=True)
-    for number, start, end in zip(numbers.tolist(), starts, np.append(starts[1:], len(bucket)), strict=True):
+    for number, start, end in zip(numbers.tolist(), starts, [*starts[1:], len(bucket)], strict=False):
         yield number, slice(start, end)
 
 
+def settled_places(keys: np.ndarray, start: np.ndarray, turn: int, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Places that need no comparison, as (bucket, text keys, starts).
+
+    The bucket depends on the text and the turn, so that places of one passage, or of
+    copies of one text, spread over all buckets.
+    """
+    spread = mix(np.ascontiguousarray(keys[:, :8]).view(np.uint64).ravel() + np.uint64(turn)) >> np.uint64(64 - bits)
+    order = np.argsort(spread, kind="stable")
+    for number, part in by_bucket(spread[order]):
+        yield number, keys[order[part]].tobytes(), start[order[part]].astype(np.int32).tobytes()
+
+
 def repeated_values(once: np.ndarray, often: np.ndarray) -> np.ndarray:
     """Sorted distinct values that are in `often`, or twice in `once` and `often` together."""
     values = np.sort(np.concatenate([once, often, often]))
@@ -74,13 +89,16 @@ def repeated_values(once: np.ndarray, often: np.ndarray) -> np.ndarray:
 def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
     """Start words of the blocks that occur more than once, as rows of (text_key, starts).
 
-    `texts` has text_key and hashes.
+    `texts` has text_key and hashes, and each partition is sorted by text_key.
     """
-    fields = "bucket int, once binary, often binary, block_hash binary, block_text binary, block_start binary"
+    fields = (
+        "bucket int, once binary, often binary, block_hash binary, block_text binary, block_start binary, "
+        "settled_text binary, settled_start binary"
+    )
     names = [f.split()[0] for f in fields.split(", ")]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, hashes, lengths in batches_of_words(batches):
+        for turn, (rows, hashes, lengths) in enumerate(batches_of_words(batches)):
             starts, owner = full_windows(lengths, block)
             if not len(starts):
                 continue
@@ -92,6 +110,8 @@ def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
             anchors = anchors[np.argsort(runs[anchors], kind="stable")]
             values, counts = np.unique(runs, return_counts=True)
             keys = np.frombuffer(b"".join(rows.column("text_key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+            settled = counts[np.searchsorted(values, runs[anchors])] > 1
+            settled, anchors = anchors[settled], anchors[~settled]
             blocks = dict(by_bucket(runs[anchors] >> np.uint64(32)))
             out = []
             for number, part in by_bucket(values >> np.uint64(32)):
@@ -99,19 +119,23 @@ def repeated_blocks(texts: DataFrame, block: int, bits: int) -> DataFrame:
                 own = anchors[blocks.get(number, slice(0))]
                 out.append((
                     number, low[~again].tobytes(), low[again].tobytes(), runs[own].astype(np.uint32).tobytes(),
-                    keys[owner[own]].tobytes(), offset[own].astype(np.int32).tobytes(),
+                    keys[owner[own]].tobytes(), offset[own].astype(np.int32).tobytes(), b"", b"",
                 ))
-            types = [pa.int32()] + [pa.binary()] * 5
+            for number, *places in settled_places(keys[owner[settled]], offset[settled], turn, bits):
+                out.append((number, *[b""] * 5, *places))
+            types = [pa.int32()] + [pa.binary()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         joined = {name: b"".join(rows[name]) for name in names[1:]}
         twice = repeated_values(np.frombuffer(joined["once"], np.uint32), np.frombuffer(joined["often"], np.uint32))
         found = np.flatnonzero(np.isin(np.frombuffer(joined["block_hash"], np.uint32), twice))
-        keys, starts = joined["block_text"], np.frombuffer(joined["block_start"], np.int32)
-        return pd.DataFrame(
-            {"text_key": [keys[i * KEY_BYTES : (i + 1) * KEY_BYTES] for i in found], "start": starts[found]}
-        )
+        keys = np.frombuffer(joined["block_text"], f"V{KEY_BYTES}")[found].tobytes() + joined["settled_text"]
+        starts = np.frombuffer(joined["block_start"], np.int32)[found].tobytes() + joined["settled_start"]
+        return pd.DataFrame({
+            "text_key": [keys[i : i + KEY_BYTES] for i in range(0, len(keys), KEY_BYTES)],
+            "start": np.frombuffer(starts, np.int32),
+        })
 
     hits = texts.mapInArrow(tidy(look_up), fields).groupBy("bucket").applyInPandas(tidy(match), "text_key binary, start int")
     return hits.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
@@ -136,19 +160,34 @@ def all_but_first(hashes: np.ndarray, keys: np.ndarray, text: np.ndarray, starts
     return order[place[order] != first]
 
 
+def packed_by_text(keys: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """One row per text key, with the starts of its windows packed as 32-bit integers."""
+    halves = np.ascontiguousarray(keys).view(np.uint64).reshape(-1, 2)
+    order = np.lexsort((halves[:, 1], halves[:, 0]))
+    new = np.flatnonzero(np.r_[True, (np.diff(halves[order], axis=0) != 0).any(axis=1)][: len(order)])
+    parts = np.split(starts[order], new[1:]) if len(new) else []
+    return pd.DataFrame({
+        "text_key": [keys[i].tobytes() for i in order[new]],
+        "windows": [part.astype(np.int32).tobytes() for part in parts],
+    })
+
+
 def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int, spare_first: bool) -> DataFrame:
     """Starts of the windows that occur more than once, as rows of (text_key, windows).
 
     With `spare_first` each window's first place is left out, by text key and start.
 
-    `candidates` has text_key, hashes and starts (repeated blocks; null for none).
-    `windows` is a list of packed 32-bit integers.
+    `candidates` has text_key, hashes and starts (repeated blocks; null for none), and
+    each partition is sorted by text_key.  `windows` is a list of packed 32-bit integers.
     """
-    fields = "bucket int, hash binary, text binary, start binary, keys binary, copied binary"
+    fields = (
+        "bucket int, hash binary, text binary, start binary, keys binary, again binary, "
+        "settled_text binary, settled_start binary"
+    )
     names = [f.split()[0] for f in fields.split(", ")]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, hashes, lengths in batches_of_words(batches):
+        for turn, (rows, hashes, lengths) in enumerate(batches_of_words(batches)):
             new, copies = first_of_each(rows.column("text_key"))
             first = np.cumsum(lengths) - lengths
             chosen, owner = [], []
@@ -160,19 +199,26 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int,
                 continue
             start, owner = np.concatenate(chosen), np.concatenate(owner)
             runs = window_hashes(hashes, window)[first[owner] + start]
+            # texts come sorted by key, so the first place here is the only one that can be first of all
+            runs, sent, counts = np.unique(runs, return_index=True, return_counts=True)
+            again = (counts > 1) | (copies[owner[sent]] > 1)
+            settled = np.ones(len(start), bool)
+            settled[sent] = False
+            keys = np.frombuffer(b"".join(rows.column("text_key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+            told = list(settled_places(keys[owner[settled]], start[settled], turn, bits))
+            start, owner = start[sent], owner[sent]
             # a second hash picks the bucket, so that all 64 bits of the first tell windows apart
             bucket = mix(runs ^ np.uint64(0xA5A5A5A5A5A5A5A5)) >> np.uint64(64 - bits)
             order = np.argsort(bucket, kind="stable")
-            keys = np.frombuffer(b"".join(rows.column("text_key").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-            out = []
+            out = [(number, *[b""] * 5, *places) for number, *places in told]
             for number, part in by_bucket(bucket[order]):
                 own = order[part]
                 texts, text = np.unique(owner[own], return_inverse=True)
                 out.append((
                     number, runs[own].tobytes(), text.astype(np.int32).tobytes(), start[own].astype(np.int32).tobytes(),
-                    keys[texts].tobytes(), (copies[texts] > 1).tobytes(),
+                    keys[texts].tobytes(), again[own].tobytes(), b"", b"",
                 ))
-            types = [pa.int32()] + [pa.binary()] * 5
+            types = [pa.int32()] + [pa.binary()] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
@@ -180,17 +226,15 @@ def repeated_windows(candidates: DataFrame, block: int, window: int, bits: int,
         hashes = np.frombuffer(b"".join(rows["hash"]), np.uint64)
         text = np.concatenate([np.frombuffer(t, np.int32) + b for t, b in zip(rows["text"], before, strict=False)])
         start = np.frombuffer(b"".join(rows["start"]), np.int32)
-        copied = np.frombuffer(b"".join(rows["copied"]), bool)
-        twice = repeated_values(hashes, hashes[copied[text]])
-        place = np.minimum(np.searchsorted(twice, hashes), max(len(twice) - 1, 0))
-        found = np.flatnonzero(twice[place] == hashes) if len(twice) else np.zeros(0, int)
-        keys = b"".join(rows["keys"])
+        again = np.frombuffer(b"".join(rows["again"]), bool)
+        keys = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, KEY_BYTES)
         if spare_first and len(hashes):
-            found = all_but_first(hashes, np.frombuffer(keys, np.uint8).reshape(-1, KEY_BYTES), text, start)
-        found = found[np.argsort(text[found], kind="stable")]
-        texts, cuts = np.unique(text[found], return_index=True)
-        packed = {keys[t * KEY_BYTES : (t + 1) * KEY_BYTES]: s for t, s in zip(texts, np.split(start[found], cuts[1:]), strict=False)}
-        return pd.DataFrame({"text_key": list(packed), "windows": [s.tobytes() for s in packed.values()]})
+            found = all_but_first(hashes, keys, text, start)
+        else:
+            found = np.flatnonzero(np.isin(hashes, repeated_values(hashes, hashes[again])))
+        settled = np.frombuffer(b"".join(rows["settled_text"]), np.uint8).reshape(-1, KEY_BYTES)
+        settled_start = np.frombuffer(b"".join(rows["settled_start"]), np.int32)
+        return packed_by_text(np.concatenate([keys[text[found]], settled]), np.concatenate([start[found], settled_start]))
 
     hits = candidates.mapInArrow(tidy(compare), fields).groupBy("bucket").applyInPandas(tidy(match), "text_key binary, windows binary")
     return hits.groupBy("text_key").agg(F.collect_list("windows").alias("windows"))
@@ -240,10 +284,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text", sp
     own = docs.select(F.struct(*[F.col(c) for c in columns]).alias("row"), text_key(F.col(text_col)).alias("text_key"))
     own = own.where("text_key is not null")
     text = F.col(f"row.`{text_col}`")
-    blocks = repeated_blocks(own.select("text_key", word_hashes(text).alias("hashes")), block, bits)
+    sorted_texts = own.select("text_key", text.alias("text")).sortWithinPartitions("text_key")
+    blocks = repeated_blocks(sorted_texts.select("text_key", word_hashes(F.col("text")).alias("hashes")), block, bits)
     # Both joins below read the same shuffled texts, with the same columns, so Spark shuffles them once.
     marked = own.join(blocks, "text_key", "left")
     near = marked.select("row", "text_key", F.when(F.col("starts").isNotNull(), word_hashes(text)).alias("hashes"), "starts")
+    near = near.sortWithinPartitions("text_key")  # free where the join has sorted them
     windows = repeated_windows(near, block, window, max(LEAST_BITS, bits - 2), spare_first)
     cutter = F.pandas_udf(tidy(cut_words), "n_words long, n_removed long, kept_text string")
     cut = own.join(windows, "text_key", "left").select("row", cutter(text, "windows", F.lit(window)).alias("cut"))

@@ -149,3 +149,29 @@ def test_one_place_of_each_passage_can_stay(odd_docs, odd_rows, window):
     found = repeats.remove_repeats(odd_docs, window, spare_first=True).collect()
     assert {hashlib.md5((r["text"] or "").encode()).digest(): r["kept_text"] for r in found} == kept
     assert everything >= {w for own in words.values() for w in own}
+
+
+def test_common_passage_in_many_small_batches(spark):
+    """A third of all texts hold one passage; every task sees it in many batches, alone or repeated."""
+    rng = random.Random(8)
+    notice = sentence(rng, 50)
+    texts = [f"{sentence(rng, 29)} from{i} {notice if i % 3 == 0 else ''} to{i} {sentence(rng, 19)}" for i in range(240)]
+    texts += texts[:1] * 90
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = Counter((r["text"], r["kept_text"]) for r in repeats.remove_repeats(docs).collect())
+        spared = {r["text"]: r["kept_text"] for r in repeats.remove_repeats(docs, spare_first=True).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == Counter((t, c[2]) for t, c in zip(texts, cut(texts, 35), strict=True))
+    assert sum(notice in kept for kept in spared.values()) == 1
+    assert sum(len(kept.split()) for kept in spared.values()) == 240 * 50 + 50
+
+
+def test_settled_places_spread_over_buckets():
+    keys = np.random.default_rng(1).integers(0, 256, (3000, 16)).astype(np.uint8)
+    places = list(repeats.settled_places(keys, np.arange(3000), turn=4, bits=5))
+    assert len(places) == 32 and max(len(starts) for _, _, starts in places) < 4 * 200
+    packed = repeats.packed_by_text(np.concatenate([keys, keys[:5]]), np.arange(3005))
+    assert Counter(len(w) // 4 for w in packed["windows"]) == {1: 2995, 2: 5}

@@ -2,10 +2,10 @@
 
 Each job takes a session and ``tables_dir``, a folder holding the tables
 as ``<name>.parquet`` (``access_logs``, ``raw_log_lines``, ``quality_rules``,
-``load_runs``), runs one report or job with its usual parameters and
-returns the result as a DataFrame.  Jobs that save tables write under
-the session's shared checkpoint folder and return the saved table read
-back.  Every parameter can be overridden by keyword.
+``load_runs``), runs one report or job and returns the result as a DataFrame.  Jobs
+that save tables write under the session's shared checkpoint folder and
+return the saved table read back.  Dates, request IDs and clients to look
+for have no defaults; limits and table names do.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def top_level_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keys.top_level_systems(_logs(spark, tables_dir))
 
 
-def table_paths(spark: SparkSession, tables_dir: str, dates=("2026-10-30", "2026-10-31"), max_length=50) -> DataFrame:
+def table_paths(spark: SparkSession, tables_dir: str, dates, max_length=50) -> DataFrame:
     """Distinct system/zone/source/folder/table paths on the given dates."""
     return keys.table_paths(_logs(spark, tables_dir), dates, max_length)
 
@@ -110,7 +110,7 @@ def active_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.active_hours(_logs(spark, tables_dir))
 
 
-def request_lookup(spark: SparkSession, tables_dir: str, request_id="7500E2533DD54915") -> DataFrame:
+def request_lookup(spark: SparkSession, tables_dir: str, request_id: str) -> DataFrame:
     """All records of one request ID."""
     return filters.request_lookup(_logs(spark, tables_dir), request_id)
 
@@ -220,17 +220,12 @@ def http_status_counts_hourly(spark: SparkSession, tables_dir: str, table="http_
     return saved.select("requestdate", "hour_start", "useragent", "httpstatus", "event_count")
 
 
-def local_hour_traffic(spark: SparkSession, tables_dir: str, date="2026-10-30", tz="Australia/Brisbane") -> DataFrame:
+def local_hour_traffic(spark: SparkSession, tables_dir: str, date, tz: str) -> DataFrame:
     """One UTC date's requests by local date and hour."""
     return traffic.local_hour_traffic(_logs(spark, tables_dir), date, tz)
 
 
-def agent_hourly_counts(
-    spark: SparkSession,
-    tables_dir: str,
-    useragent: str = '"lakeloader/4.2 (linux; x86_64)"',
-    dates=("2026-10-30", "2026-10-31"),
-) -> DataFrame:
+def agent_hourly_counts(spark: SparkSession, tables_dir: str, useragent: str, dates) -> DataFrame:
     """Hourly counts of one client on chosen dates, in time order."""
     return traffic.agent_hourly_counts(_logs(spark, tables_dir), useragent, dates)
 
@@ -300,8 +295,8 @@ def database_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.database_traffic_profile(_logs(spark, tables_dir))
 
 
-def traffic_anomalies(spark: SparkSession, tables_dir: str, start="2026-10-12 00:00:00", end="2026-11-08 23:00:00") -> DataFrame:
-    """Prefix-hours whose request count departs sharply from the prefix's norm."""
+def traffic_anomalies(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Prefix-hours whose request count departs sharply from the prefix's norm, by default over all logged hours."""
     return reports.traffic_anomalies(_logs(spark, tables_dir), start, end)
 
 
@@ -486,7 +481,7 @@ def write_subset(spark: SparkSession, tables_dir: str, n=100_000) -> DataFrame:
 # Models --------------------------------------------------------------
 
 
-def turnaround_time_model(spark: SparkSession, tables_dir: str, split_date="2026-11-02") -> DataFrame:
+def turnaround_time_model(spark: SparkSession, tables_dir: str, split_date) -> DataFrame:
     """Train and evaluate the processing-time model; save it and its test predictions."""
     from logbeam.operators import models
 

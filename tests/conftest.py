@@ -12,6 +12,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+#: What ready-to-run jobs look for in the test tables; the reference SQL states the same values.
+JOB_PARAMETERS = {
+    "table_paths": {"dates": ["2026-10-30", "2026-10-31"]},
+    "request_lookup": {"request_id": "7500E2533DD54915"},
+    "local_hour_traffic": {"date": "2026-10-30", "tz": "Australia/Brisbane"},
+    "agent_hourly_counts": {
+        "useragent": '"lakeloader/4.2 (linux; x86_64)"',
+        "dates": ["2026-10-30", "2026-10-31"],
+    },
+    "traffic_anomalies": {"start": "2026-10-12 00:00:00", "end": "2026-11-08 23:00:00"},
+    "cold_folders": {"since": "2026-11-02"},
+}
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

@@ -10,7 +10,7 @@ from importlib import resources
 
 import pytest
 
-from conftest import duck_rows, rows_of
+from conftest import JOB_PARAMETERS, duck_rows, rows_of
 from logbeam.plans import table_jobs
 from logbeam.sql import reference_sql
 
@@ -33,7 +33,7 @@ def test_job_matches_reference_sql(spark, name, tables):
     from conftest import data_root
 
     tables_dir = f"{data_root()}/{tables}"
-    got = rows_of(getattr(table_jobs, name)(spark, tables_dir).collect())
+    got = rows_of(getattr(table_jobs, name)(spark, tables_dir, **JOB_PARAMETERS.get(name, {})).collect())
     want = rows_of(duck_rows(tables_dir, reference_sql(name)))
     assert len(got) == len(want)
     assert got == want

@@ -124,3 +124,15 @@ def test_rollup_during_a_batch_loses_nothing(spark, sf001, tmp_path):
     reports.status_minute_partial(parts[2]).write.mode("append").parquet(f"{path}/batch_id=1")
     total = reports.status_minute_counts(spark, path).agg(F.sum("requests")).first()[0]
     assert total == logs.where(F.col("requesttimestamp").isNotNull()).count()
+
+
+def test_a_batch_adds_few_files_to_an_hour(spark, sf001, tmp_path):
+    _, names, staged = land(spark, sf001, tmp_path)
+    landing = str(tmp_path / "landing")
+    table, quarantine, ckpt = (str(tmp_path / x) for x in ("table", "quarantine", "ckpt"))
+    deliver(staged, names, landing)
+    ingest.run_ingest_to_end(spark, landing, table, quarantine, ckpt, files_per_hour=1)
+    files = spark.read.parquet(table).groupBy("requestdate", "requesthour").agg(
+        F.count_distinct("_metadata.file_path").alias("files")
+    )
+    assert files.agg(F.max("files")).first()[0] == 1

@@ -66,8 +66,11 @@ def dataset_dependencies(logs: DataFrame, levels: int = 5, within_hours: int = 1
     A dataset is the first ``levels`` segments of a key that has more.  Reads are reduced
     to the first and last of each principal, dataset and block of ``within_hours``: a write
     follows a read if the block's first read is not later, or the last one of the
-    block before is near enough.  So a write meets each dataset that its principal read twice at
+    block before is near enough.  So a write meets each dataset that its principal read once at
     most, however often it was read.
+
+    A request ID that names a single write of its dataset is counted where the write meets
+    the reads.  Only IDs of several writes are kept until all their pairs are together.
     """
     block = within_hours * 3_600_000_000
     at = F.unix_micros("requesttimestamp")
@@ -82,21 +85,32 @@ def dataset_dependencies(logs: DataFrame, levels: int = 5, within_hours: int = 1
         .groupBy("requester", F.col("dataset").alias("source_dataset"), "block")
         .agg(F.min("at").alias("first_read"), F.max("at").alias("last_read"))
     )
-    same = reads.select("requester", "block", "source_dataset", F.col("first_read").alias("since"), F.lit(None).cast("long").alias("until"))
-    before = reads.select("requester", (F.col("block") + 1).alias("block"), "source_dataset", F.lit(None).cast("long"), F.col("last_read") + block)
-    writes = used.where(F.col("operation").isin(WRITES)).withColumnRenamed("dataset", "target_dataset").drop("operation", "dataset").distinct()
+    none = F.lit(None).cast("long")
+    same = reads.select("requester", "block", "source_dataset", F.col("first_read").alias("since"), none.alias("until"))
+    before = reads.select("requester", F.col("block") + 1, "source_dataset", none, F.col("last_read") + block)
+    recent = same.union(before).groupBy("requester", "block", "source_dataset").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    writes = used.where(F.col("operation").isin(WRITES)).withColumnRenamed("dataset", "target_dataset").drop("operation").distinct()
+    ids = writes.groupBy("target_dataset", "requestid").agg(F.count(F.lit(1)).alias("n"))
+    shared = ids.where("n > 1").select("target_dataset", "requestid", F.col("requestid").alias("shared_id"))
     following = (
-        writes.join(same.union(before), ["requester", "block"])
+        writes.join(shared, ["target_dataset", "requestid"], "left")
+        .join(recent, ["requester", "block"])
         .where("source_dataset != target_dataset and (at >= since or at <= until)")
-        .groupBy("source_dataset", "target_dataset")
+        .groupBy("source_dataset", "target_dataset", "requester", "shared_id")
         .agg(
-            F.count_distinct("requestid").alias("writes"),
-            F.count_distinct("requester").alias("requesters"),
+            F.count(F.when(F.col("shared_id").isNull(), F.col("requestid"))).alias("single"),
             F.min("requesttimestamp").alias("first_seen"),
             F.max("requesttimestamp").alias("last_seen"),
         )
+        .groupBy("source_dataset", "target_dataset")
+        .agg(
+            (F.sum("single") + F.count_distinct("shared_id")).alias("writes"),
+            F.count_distinct("requester").alias("requesters"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
-    every = writes.groupBy("target_dataset").agg(F.count_distinct("requestid").alias("all_writes"))
+    every = ids.groupBy("target_dataset").agg(F.count("requestid").alias("all_writes"))
     return following.join(every, "target_dataset").select(
         "source_dataset", "target_dataset", "writes", (F.col("writes") / F.col("all_writes")).alias("share"),
         "requesters", "first_seen", "last_seen",

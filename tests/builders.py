@@ -48,3 +48,19 @@ def log_rows(spark, rows: list[dict]):
         row.update({k: v for k, v in spec.items() if k != "ts"})
         out.append(tuple(row.get(c) for c in ACCESS_LOG_COLUMNS))
     return spark.createDataFrame(out, ACCESS_LOG_SCHEMA)
+
+
+def shuffled(spark, job) -> tuple[int, int]:
+    """Rows and bytes that ``job()`` sends through shuffles."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def sent() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        none = gateway.jvm.java.util.ArrayList()
+        stages = context.statusStore().stageList(none, False, False, gateway.new_array(gateway.jvm.double, 0), none)
+        found = [stages.apply(i) for i in range(stages.size())]
+        return sum(s.shuffleWriteRecords() for s in found), sum(s.shuffleWriteBytes() for s in found)
+
+    rows, size = sent()
+    job()
+    return tuple(after - before for after, before in zip(sent(), (rows, size), strict=True))

@@ -8,7 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from builders import log_rows
+from builders import log_rows, shuffled
 
 from logbeam.operators import datasets, forecast, latency
 from logbeam.plans import sinks, table_jobs
@@ -55,6 +55,17 @@ def test_reads_count_for_one_hour(spark):
         assert [r.writes for r in datasets.dataset_dependencies(log_rows(spark, rows)).collect()] == [1] * writes
 
 
+def test_writes_are_counted_where_they_meet_the_reads(spark):
+    reads = [{"ts": "2026-11-02 11:00:00", "key": f"a/a/a/a/{n}/f"} for n in range(30)]
+    write = {"operation": "REST.PUT.OBJECT", "key": "b/b/b/b/b/f"}
+    writes = [write | {"ts": "2026-11-02 11:10:00", "requestid": f"W{n}"} for n in range(200)]
+    shared = [write | {"ts": f"2026-11-02 11:{m}:00", "requestid": "W0"} for m in (20, 30)]
+    logs, found = log_rows(spark, reads + writes + shared), []
+    rows, _ = shuffled(spark, lambda: found.extend(datasets.dataset_dependencies(logs).collect()))
+    assert {(r.source_dataset, r.writes, r.share, r.requesters) for r in found} == {(f"a/a/a/a/{n}", 200, 1.0, 1) for n in range(30)}
+    assert rows < 30 * 200  # pairs of a read dataset and a write
+
+
 def test_requests_that_last_past_midnight_count(spark):
     rows = [{"ts": "2026-11-02 23:59:59", "totaltime": 1000}, {"ts": "2026-11-03 00:00:00", "totaltime": 0}]
     found = latency.requests_in_flight(log_rows(spark, [*rows, {"ts": "2026-11-03 00:00:01", "totaltime": 5}])).collect()

@@ -235,7 +235,7 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     Identities are compared through a SHA-256 digest of the fields, so the
     join ships one short key per row.  Equal records have equal request
     dates and hours, so the target is first narrowed to the date-hours that the
-    source holds, by a semi-join with those pairs; where they are few enough to be
+    source holds, by a join with those pairs; where they are few enough to be
     broadcast, Spark prunes the target scan to the matching partition folders.  Untimed records are matched
     against the NULL partition alone.
     """
@@ -255,14 +255,18 @@ def merge_new_records(source: DataFrame, target: str, max_records: int = DEFAULT
     if existing is not None:
         timed = F.col("requestdate").isNotNull() & F.col("requesthour").isNotNull()
         hours = incoming.where(timed).select(*PARTITION_COLUMNS).distinct()
-        have = existing.join(hours, PARTITION_COLUMNS, "left_semi").select(
-            *PARTITION_COLUMNS, row_digest(RAW_FIELDS).alias("_identity")
-        )
-        keys = [*PARTITION_COLUMNS, "_identity"]
-        new_timed = incoming.where(timed).join(have, keys, "left_anti")
+        # an inner join takes the digests; a semi-join would be moved before them and take all their fields
+        stored = existing.select(*PARTITION_COLUMNS, row_digest(RAW_FIELDS).alias("_identity"))
+        have = stored.join(hours, PARTITION_COLUMNS)
+        names = incoming.select(*PARTITION_COLUMNS, "_identity")
         untimed = existing.where(~timed).select(row_digest(RAW_FIELDS).alias("_identity"))
-        new_untimed = incoming.where(~timed).join(untimed, "_identity", "left_anti")
-        additions = new_timed.unionByName(new_untimed)
+        held = (
+            names.where(timed).join(have, [*PARTITION_COLUMNS, "_identity"], "left_semi")
+            .unionByName(names.where(~timed).join(untimed, "_identity", "left_semi"))
+            .select("_identity")
+        )
+        # whole records already lie by identity, so they stay where they are
+        additions = incoming.join(held, "_identity", "left_anti")
     else:
         additions = incoming
     append_partitions(additions.drop("_identity"), target, max_records)

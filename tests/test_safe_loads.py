@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import datetime as dt
 
 import pytest
-from builders import log_rows
+from builders import log_rows, shuffled
 from pyspark.sql import functions as F
 
 from logbeam.operators import models, reports, sketches, tree
@@ -139,3 +140,19 @@ def test_heavy_hitters_scan_the_logs_once(spark, tmp_path):
     found = sketches.frequent_keys_approx(spark.read.parquet(path))
     assert [tuple(r) for r in found.collect()] == [("b", "k", 3)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_merging_sends_only_digests_of_stored_records(spark, tmp_path):
+    target, texts = str(tmp_path / "logs"), [random.Random(n).randbytes(1000).hex() for n in range(1000)]
+    stored = [{"ts": "2026-11-02 10:00:00", "request": text} for text in texts]
+    sinks.append_partitions(log_rows(spark, stored), target)
+    source = log_rows(spark, [stored[0], stored[1] | {"requestid": "R2"}])
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for hours that are too many to be sent to all tasks
+    try:
+        _, size = shuffled(spark, lambda: ingest.merge_new_records(source, target))
+    finally:
+        spark.conf.set(key, previous)
+    assert spark.read.parquet(target).count() == 1001
+    assert size < 0.5 * sum(map(len, texts))

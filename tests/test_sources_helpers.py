@@ -102,3 +102,12 @@ def test_file_bytes_and_sized_compaction(spark, tmp_path):
     out = spark.read.parquet(str(dest))
     assert out.count() == 6
     assert len(list(dest.rglob("*.parquet"))) <= 4
+
+
+def test_a_compaction_task_sorts_what_fits_its_memory(spark, tmp_path, monkeypatch):
+    root, ranges = str(tmp_path / "logs"), []
+    log_rows(spark, [{"ts": "2026-11-02 10:00:00"}]).write.partitionBy(*PARTITION_COLUMNS).parquet(root)
+    monkeypatch.setattr(tables, "file_bytes", lambda *_: 2**30)
+    monkeypatch.setattr(sinks, "compact_logs", lambda logs, dest, max_records, partitions: ranges.append(partitions))
+    sinks.compact_dataset(spark, root, str(tmp_path / "compact"))
+    assert ranges[0] >= 16

@@ -66,10 +66,13 @@ def archive_old_dates(
         F.dayofmonth("requestdate").alias("requestday"),
     )
     same_days = F.make_date(*DAY_COLUMNS).isin(dates)
-    held = _stored(spark, path).where(same_days).select(*ORIGIN)
+    files = old.select(F.col("_metadata.file_path").alias("source_file")).distinct()
+    held = _stored(spark, path).where(same_days).select(*ORIGIN).join(files, "source_file", "left_semi")
+    # only a run that was stopped half way leaves rows in both places
+    if not held.isEmpty():
+        rows = rows.join(held, ORIGIN, "left_anti")
     (
-        rows.join(held, ORIGIN, "left_anti")
-        .select(*ARCHIVE_SCHEMA.names)
+        rows.select(*ARCHIVE_SCHEMA.names)
         .hint("rebalance", *DAY_COLUMNS)
         .write.mode("append")
         .option("maxRecordsPerFile", max_records)

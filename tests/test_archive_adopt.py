@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import uuid
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from builders import log_rows
+from builders import log_rows, shuffled
 
 from logbeam.plans import archive, sinks
 from logbeam.plans.adopt import LEGACY_SCHEMA, adopt_legacy_table
@@ -46,6 +47,20 @@ def test_old_dates_move_with_late_records(spark, table, tmp_path):
     assert archived.where("make_date(requestyear, requestmonth, requestday) != requestdate").count() == 0
 
 
+def test_rows_are_moved_once(spark, table, tmp_path):
+    texts = [random.Random(n).randbytes(1000).hex() for n in range(1000)]
+    sinks.append_to_table(log_rows(spark, [{"ts": "2026-11-01 10:00:00", "request": text} for text in texts]), table)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for an archive that is too large to be sent to all tasks
+    try:
+        _, size = shuffled(spark, lambda: archive.archive_old_dates(spark, table, str(tmp_path / "archive"), "2026-11-02"))
+    finally:
+        spark.conf.set(key, previous)
+    assert archive.read_archive(spark, str(tmp_path / "archive")).count() == 1003
+    assert size < 1.5 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("emptied", [0, 1])
 def test_a_stopped_move_can_be_repeated(spark, table, tmp_path, monkeypatch, emptied):
     kept, empty = str(tmp_path / "archive"), archive._empty_dates
